@@ -85,52 +85,43 @@ def tanimoto_ratio(common, either) -> Column:
     return F.when(e == 0, F.lit(0.0)).otherwise(c.cast("double") / e.cast("double"))
 
 
-def bit_is_set(words, bit) -> Column:
+def _name(col) -> str:
+    if not isinstance(col, str):
+        raise TypeError("pass the column name")
+    return f"`{col}`"
+
+
+def bit_is_set(words: str, bit) -> Column:
     """1 when bit ``bit`` (a column or int in 0..1023) is set, else 0."""
-    w = _c(words)
     b = bit if isinstance(bit, Column) else F.lit(bit)
-    word = F.element_at(w, (b / 64).cast("int") + 1)
-    return F.shiftright(word, (b % 64).cast("int")).bitwiseAND(F.lit(1))
+    word = F.element_at(F.col(words), (b / 64).cast("int") + 1)
+    return F.getbit(word, (b % 64).cast("int")).cast("int")
 
 
-def to_dense(col) -> Column:
+def to_dense(col: str) -> Column:
     """``array<float>`` of 1024 values, element b is 1.0 when bit b is set."""
-    w = _c(col)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(N_BITS - 1)),
-        lambda b: F.shiftright(F.element_at(w, F.floor(b / 64).cast("int") + 1), b % 64)
-        .bitwiseAND(F.lit(1))
-        .cast("float"),
+    return F.expr(
+        f"transform(sequence(0, {N_BITS - 1}), b -> cast(getbit({_name(col)}[b div 64], b % 64) AS FLOAT))"
     )
 
 
-def set_bits(col) -> Column:
+def set_bits(col: str) -> Column:
     """Positions (0..1023) of the set bits, ascending."""
-    w = _c(col)
-    return F.filter(
-        F.sequence(F.lit(0), F.lit(N_BITS - 1)),
-        lambda b: F.shiftright(F.element_at(w, F.floor(b / 64).cast("int") + 1), b % 64)
-        .bitwiseAND(F.lit(1))
-        == 1,
-    )
+    return F.expr(f"filter(sequence(0, {N_BITS - 1}), b -> getbit({_name(col)}[b div 64], b % 64) = 1)")
 
 
-def pack_positions(col) -> Column:
+def pack_positions(col: str) -> Column:
     """``array<int>`` of bit positions (0..1023, repeats allowed) to 16 words.
 
     Null stays null.  Positions are folded in with bitwise OR, so repeats
     count once.
     """
-    p = _c(col)
-    words = [
-        F.aggregate(
-            F.filter(p, lambda x, w=w: F.floor(x / 64) == w),
-            F.lit(0).cast("bigint"),
-            lambda acc, x: acc.bitwiseOR(F.shiftleft(F.lit(1).cast("bigint"), (x % 64).cast("int"))),
-        )
+    c = _name(col)
+    words = ", ".join(
+        f"aggregate(filter({c}, x -> x div 64 = {w}), 0L, (acc, x) -> acc | shiftleft(1L, x % 64))"
         for w in range(N_WORDS)
-    ]
-    return F.when(p.isNotNull(), F.array(*words))
+    )
+    return F.expr(f"CASE WHEN {c} IS NULL THEN NULL ELSE array({words}) END")
 
 
 def round4(col) -> Column:

@@ -16,6 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chemsift import runtime, settings
 from chemsift.operators.topk import words_from_bytes
@@ -82,7 +83,8 @@ def with_codes(rows: DataFrame, seed: int = settings.DEFAULT_LSH_SEED, fp_col: s
             yield pa.RecordBatch.from_pydict(cols)
 
     schema = ", ".join(f"{k} long" for k in keep) + ", code array<long>"
-    return runtime.spread(rows.select(*keep, fp_col)).mapInArrow(per_batch, schema)
+    typed = rows.select(*[F.col(k).cast("bigint").alias(k) for k in keep], fp_col)
+    return runtime.spread(typed).mapInArrow(per_batch, schema)
 
 
 def code_bytes_expr(code_col: str = "code"):
