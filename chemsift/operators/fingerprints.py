@@ -1,6 +1,8 @@
 """Operators over stored fingerprints: validity, decoding, statistics, groups.
 
-All of them are built-in expressions and aggregates; none leaves the JVM.
+Most are built-in expressions and aggregates.  Bit expansion (dense vectors,
+per-bit counts) runs on Arrow batches with NumPy, where a 1024-step
+higher-order function per row would run interpreted.
 """
 
 from __future__ import annotations
@@ -51,10 +53,10 @@ def encode(decoded: DataFrame) -> DataFrame:
 
 
 def dense_vectors(store: DataFrame) -> DataFrame:
-    """db_index and 1024 floats of 0/1 for each valid row."""
-    return decode(valid_rows(store, "db_index", "fingerprints")).select(
-        "db_index", bits.to_dense("fp").alias("dense")
-    )
+    """db_index and 1024 floats of 0/1 for each valid row (Arrow batches, NumPy unpack)."""
+    from chemsift.operators.lsh import with_dense
+
+    return with_dense(valid_fingerprints(store))
 
 
 def table_stats(store: DataFrame) -> DataFrame:
@@ -89,14 +91,13 @@ def bit_count_histogram(store: DataFrame) -> DataFrame:
 def bit_frequencies(store: DataFrame) -> DataFrame:
     """For each bit 0..1023: valid rows with it set and the fraction of valid rows.
 
-    Set bits are exploded per row and counted with a partial (map-side)
-    aggregation, so the shuffle carries at most 1024 rows per task.
+    Each task unpacks its Arrow batches with NumPy and emits one partial count
+    per bit, so the shuffle carries at most 1024 rows per task.
     """
+    from chemsift.operators.lsh import bit_totals
+
     spark = store.sparkSession
-    decoded = decode(valid_rows(store, "db_index", "fingerprints"))
-    per_bit = decoded.select(F.explode(bits.set_bits("fp")).alias("bit")).groupBy("bit").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
+    per_bit = bit_totals(valid_fingerprints(store)).groupBy("bit").agg(F.sum("n").alias("n_rows"))
     n_valid = valid_rows(store, "db_index").count()
     all_bits = spark.range(N_BITS).select(F.col("id").cast("int").alias("bit"))
     # per_bit has at most 1024 rows: a proven bound for the broadcast.

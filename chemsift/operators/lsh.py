@@ -92,3 +92,45 @@ def code_bytes_expr(code_col: str = "code"):
     from chemsift.functions.bits import encode_words
 
     return encode_words(code_col)
+
+
+def with_dense(rows: DataFrame, fp_col: str = "fp", keep: tuple[str, ...] = ("db_index",)) -> DataFrame:
+    """Add ``dense``: 1024 floats of 0/1 expanded from a valid 128-byte ``fp_col``.
+
+    One ``unpackbits`` per Arrow batch; a higher-order ``transform`` over
+    1024 positions runs interpreted, row by row, and is far slower.
+    """
+    runtime.ship_package(rows.sparkSession)
+    keep = list(keep)
+
+    def per_batch(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            dense = unpack_bits(words_from_bytes(batch.column(fp_col))).astype(np.float32)
+            n = len(dense)
+            offsets = pa.array(np.arange(0, (n + 1) * settings.N_BITS, settings.N_BITS, dtype=np.int32))
+            cols = {k: batch.column(k) for k in keep}
+            cols["dense"] = pa.ListArray.from_arrays(offsets, pa.array(dense.reshape(-1)))
+            yield pa.RecordBatch.from_pydict(cols)
+
+    schema = ", ".join(f"{k} long" for k in keep) + ", dense array<float>"
+    typed = rows.select(*[F.col(k).cast("bigint").alias(k) for k in keep], fp_col)
+    return typed.mapInArrow(per_batch, schema)
+
+
+def bit_totals(rows: DataFrame, fp_col: str = "fp") -> DataFrame:
+    """Per task, (bit, n): how many of its rows have each bit set (1024 rows per task)."""
+    runtime.ship_package(rows.sparkSession)
+
+    def per_task(batches):
+        total = np.zeros(settings.N_BITS, dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                total += unpack_bits(words_from_bytes(batch.column(fp_col))).sum(axis=0, dtype=np.int64)
+        yield pa.RecordBatch.from_pydict({
+            "bit": pa.array(np.arange(settings.N_BITS, dtype=np.int32)),
+            "n": pa.array(total),
+        })
+
+    return rows.select(fp_col).mapInArrow(per_task, "bit int, n long")

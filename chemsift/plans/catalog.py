@@ -77,3 +77,35 @@ def head_subset_of_listing(spark: SparkSession, tables_dir: str, n: int = 1_000_
 
     listing = read_table(spark, tables_dir, "catalog_listing")
     return head_subset(spark, listing, runtime.scratch_path(spark, "head-subset"), n)
+
+
+# Reference SQL (DuckDB) used by the tests.
+NUMBER_NEW_LISTINGS_SQL = """
+WITH fresh AS (
+  SELECT l.id, l.smiles FROM catalog_listing l
+  WHERE NOT EXISTS (SELECT 1 FROM compound_store s WHERE s.id = l.id AND s.smiles = l.smiles)),
+m AS (SELECT coalesce(max(db_index), -1) AS m FROM compound_store)
+SELECT m.m + row_number() OVER (ORDER BY id NULLS FIRST, smiles NULLS FIRST) AS db_index, id, smiles
+FROM fresh, m
+"""
+
+PREVIEW_TAIL_SQL = """
+WITH l AS (SELECT nullif(id, '') AS id, nullif(smiles, '') AS smiles FROM catalog_listing),
+n AS (SELECT row_number() OVER (ORDER BY id NULLS FIRST, smiles NULLS FIRST) - 1 AS db_index, id, smiles FROM l)
+SELECT db_index, id, smiles FROM n ORDER BY db_index DESC LIMIT 5
+"""
+
+DUPLICATE_LISTINGS_SQL = """
+SELECT smiles, count(DISTINCT id) AS n_ids, count(*) AS n_rows, list_sort(list(DISTINCT id)) AS ids
+FROM catalog_listing WHERE smiles IS NOT NULL AND smiles <> '' AND id IS NOT NULL
+GROUP BY smiles HAVING count(DISTINCT id) >= 2
+"""
+
+SMILES_TOKENS_SQL = r"""
+WITH d AS (SELECT DISTINCT smiles FROM catalog_listing WHERE smiles IS NOT NULL),
+t AS (SELECT smiles, split_part(smiles, ' ', 1) AS core,
+             regexp_extract_all(split_part(smiles, ' ', 1),
+               '\[[^\]]+\]|Br|Cl|[BCNOPSFI]|[bcnops]|%[0-9]{2}|[0-9]|[-=#$:/\\.()]') AS toks FROM d),
+c AS (SELECT * FROM t WHERE length(core) > 0 AND array_to_string(toks, '') = core)
+SELECT smiles, (i - 1)::INTEGER AS pos, toks[i] AS token FROM c, range(1, len(toks) + 1) r(i)
+"""

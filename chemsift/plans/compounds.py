@@ -175,3 +175,117 @@ def verify_hits_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "search_requests"),
         _store(spark, tables_dir),
     )
+
+
+# Reference SQL (DuckDB) used by the tests.  Tanimoto counts do not depend on
+# the bit layout, so they compare the raw 128 bytes as bit strings.
+_VALID = "octet_length(fingerprints) = 128"
+
+SPLIT_VALID_FINGERPRINTS_SQL = f"""
+SELECT db_index, CASE WHEN fingerprints IS NULL THEN 'missing' WHEN {_VALID} THEN 'valid'
+                      ELSE 'wrong_length' END AS status,
+       octet_length(fingerprints)::INTEGER AS n_bytes
+FROM compound_store
+"""
+
+TABLE_STATS_SQL = f"""
+SELECT count(*) AS rows, count(fingerprints) AS with_fp,
+       count(*) FILTER (WHERE {_VALID}) AS valid_fp, 5 AS n_columns
+FROM compound_store
+"""
+
+HIGH_WATER_MARK_SQL = f"SELECT coalesce(max(db_index), -1) AS last_key FROM compound_store WHERE {_VALID}"
+
+ROWS_AFTER_CHECKPOINT_SQL = "SELECT db_index, fingerprints FROM compound_store WHERE db_index > -1"
+
+ENCODE_FINGERPRINTS_SQL = f"SELECT db_index, fingerprints FROM compound_store WHERE {_VALID}"
+
+BIT_COUNT_HISTOGRAM_SQL = f"""
+SELECT bit_count(fingerprints::BIT)::INTEGER AS n_on, count(*) AS n_rows
+FROM compound_store WHERE {_VALID} GROUP BY 1
+"""
+
+# Bit b sits in byte 8*(b // 64) + 7 - (b % 64) // 8, at position b % 8 from
+# the least significant end; DuckDB numbers bit-string positions from the left.
+BIT_FREQUENCIES_SQL = f"""
+WITH v AS (SELECT fingerprints::BIT AS b FROM compound_store WHERE {_VALID}),
+n AS (SELECT count(*) AS n FROM v),
+bits AS (SELECT range::INTEGER AS bit FROM range(1024)),
+c AS (
+  SELECT bit, count(*) FILTER (WHERE get_bit(b, 8 * (64 * (bit // 64) // 8 + 7 - (bit % 64) // 8) + 7 - bit % 8) = 1) AS n_rows
+  FROM bits, v GROUP BY bit)
+SELECT bits.bit, coalesce(c.n_rows, 0) AS n_rows,
+       CASE WHEN n.n > 0 THEN coalesce(c.n_rows, 0)::DOUBLE / n.n END AS fraction
+FROM bits LEFT JOIN c ON c.bit = bits.bit, n
+"""
+
+IDENTICAL_FINGERPRINTS_SQL = f"""
+SELECT min(db_index) AS first_key, fingerprints, count(*) AS n_rows, list_sort(list(db_index)) AS keys
+FROM compound_store WHERE {_VALID} GROUP BY fingerprints HAVING count(*) >= 2
+"""
+
+SCORE_AGAINST_COMPOUND_SQL = f"""
+WITH v AS (SELECT db_index, fingerprints::BIT AS b FROM compound_store WHERE {_VALID}),
+q AS (SELECT b AS qb FROM v ORDER BY db_index LIMIT 1)
+SELECT db_index, bit_count(b & qb)::INTEGER AS common,
+       (bit_count(b) + bit_count(qb) - bit_count(b & qb))::INTEGER AS either,
+       CASE WHEN bit_count(b) + bit_count(qb) - bit_count(b & qb) = 0 THEN 0.0
+            ELSE bit_count(b & qb)::DOUBLE / (bit_count(b) + bit_count(qb) - bit_count(b & qb)) END AS ratio
+FROM v, q
+"""
+
+ASSIGN_SHARDS_SQL = f"""
+SELECT db_index, ((row_number() OVER (ORDER BY db_index) - 1) // 100000)::BIGINT AS shard
+FROM compound_store WHERE {_VALID}
+"""
+
+INDEX_STATS_SQL = f"""
+SELECT shard, count(*) AS entries, min(db_index) AS first_key, max(db_index) AS last_key, 1024 AS bits
+FROM ({ASSIGN_SHARDS_SQL}) GROUP BY shard
+"""
+
+SIMILARITY_JOIN_SQL = f"""
+WITH v AS (SELECT db_index, fingerprints::BIT AS b, bit_count(fingerprints::BIT) AS n FROM compound_store WHERE {_VALID}),
+p AS (SELECT x.db_index AS a, y.db_index AS b, bit_count(x.b & y.b) AS c, x.n + y.n - bit_count(x.b & y.b) AS u
+      FROM v x JOIN v y ON x.db_index < y.db_index)
+SELECT a, b, CASE WHEN u = 0 THEN 0.0 ELSE c::DOUBLE / u END AS ratio FROM p
+WHERE (CASE WHEN u = 0 THEN 0.0 ELSE c::DOUBLE / u END) >= 0.8
+"""
+
+KNN_GRAPH_SQL = f"""
+WITH v AS (SELECT db_index, fingerprints::BIT AS b, bit_count(fingerprints::BIT) AS n FROM compound_store WHERE {_VALID}),
+p AS (SELECT x.db_index AS query_key, y.db_index, bit_count(x.b & y.b) AS c, x.n + y.n - bit_count(x.b & y.b) AS u
+      FROM v x, v y),
+s AS (SELECT *, CASE WHEN u = 0 THEN 0.0 ELSE c::DOUBLE / u END AS ratio FROM p),
+t AS (SELECT *, row_number() OVER (PARTITION BY query_key ORDER BY ratio DESC, db_index) AS rnk FROM s)
+SELECT query_key, rnk::INTEGER AS rank, db_index, printf('%.4f', ratio)::DOUBLE AS "Score" FROM t WHERE rnk <= 20
+"""
+
+VALIDATE_REQUESTS_SQL = """
+SELECT r.request_id,
+  CASE WHEN r.k IS NOT NULL AND r.k < 1 THEN 'bad_k'
+       WHEN r.mode IS NOT NULL AND lower(trim(r.mode)) NOT IN ('exact', 'lsh') THEN 'bad_mode'
+       WHEN r.probe IS NOT NULL AND r.probe < 1 THEN 'bad_probe'
+       WHEN r.query_ref IS NULL AND r.smiles IS NULL THEN 'no_query'
+       WHEN r.query_ref IS NULL THEN 'smiles_query'
+       WHEN s.db_index IS NULL THEN 'unknown_query'
+       WHEN s.fingerprints IS NULL OR octet_length(s.fingerprints) <> 128 THEN 'invalid_query'
+       ELSE 'ok' END AS status
+FROM search_requests r LEFT JOIN compound_store s ON s.db_index = r.query_ref
+"""
+
+VERIFY_HITS_STORED_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM reported_hits),
+v AS (SELECT db_index, id, fingerprints::BIT AS b FROM compound_store WHERE {_VALID}),
+hit AS (SELECT id, arg_min(b, db_index) AS hb FROM v GROUP BY id),
+q AS (SELECT r.request_id, v.b AS qb FROM search_requests r JOIN v ON v.db_index = r.query_ref),
+j AS (
+  SELECT h.request_id, h.rank, h.hit_id, h.score, hit.hb, q.qb FROM h
+  LEFT JOIN q ON q.request_id = h.request_id LEFT JOIN hit ON hit.id = h.hit_id),
+s AS (
+  SELECT *, CASE WHEN hb IS NULL OR qb IS NULL THEN NULL
+                 WHEN bit_count(hb) + bit_count(qb) - bit_count(hb & qb) = 0 THEN 0.0
+                 ELSE printf('%.4f', bit_count(hb & qb)::DOUBLE / (bit_count(hb) + bit_count(qb) - bit_count(hb & qb)))::DOUBLE
+            END AS recomputed FROM j)
+SELECT request_id, rank, hit_id, score, recomputed, score = recomputed AS "match" FROM s
+"""
