@@ -14,11 +14,10 @@ from chemsift.functions import bits
 from chemsift.operators import featurizers
 from chemsift.operators import fingerprints as fps
 from chemsift.operators.index import assign_shards as _assign_shards
-from chemsift.operators.index import build_entries, shard_stats, source_build_id
+from chemsift.operators.index import shard_stats
 from chemsift.operators.lsh import with_codes
 from chemsift.operators.pairs import similarity_join as _similarity_join
 from chemsift.operators.requests import validate, verify_saved_scores
-from chemsift.sources import index_store
 from chemsift.sources.files import read_table
 
 
@@ -100,24 +99,19 @@ def assign_shards(spark: SparkSession, tables_dir: str,
     return _assign_shards(_store(spark, tables_dir), shard_size).select("db_index", "shard")
 
 
-def write_index(spark: SparkSession, store: DataFrame, path: str,
-                shard_size: int = settings.DEFAULT_SHARD_SIZE,
-                seed: int = settings.DEFAULT_LSH_SEED) -> dict:
-    """Build the index of ``store`` at ``path`` (replacing it) with its settings file."""
-    meta = index_store.index_settings(seed, shard_size, source_build_id(store))
-    index_store.write_entries(build_entries(store, shard_size, seed), path, "overwrite")
-    index_store.write_meta(spark, path, meta)
-    return meta
-
-
 def build_index(spark: SparkSession, tables_dir: str,
                 shard_size: int = settings.DEFAULT_SHARD_SIZE,
                 seed: int = settings.DEFAULT_LSH_SEED) -> DataFrame:
-    """Build the LSH index into a new folder; returns its entries as written."""
+    """Build the LSH index into a new folder; returns its entries as written.
+
+    Rows with null or wrong-length fingerprints are left out; see
+    :func:`index_rejects` for the report of them.
+    """
+    from chemsift.plans.incremental import build_index_at
+
     store = _store(spark, tables_dir)
     path = runtime.scratch_path(spark, "lsh-index")
-    meta = write_index(spark, store, path, shard_size, seed)
-    return index_store.scan_index(spark, path, expect=meta)
+    return build_index_at(spark, store, path, shard_size, seed)
 
 
 def scan_index(spark: SparkSession, tables_dir: str,

@@ -52,7 +52,7 @@ def key_problems(new_keys: DataFrame, stored_keys: DataFrame | None, key: str =
 def read_compounds(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("mergeSchema", "true").parquet(path)
     except AnalysisException:
         return None
 

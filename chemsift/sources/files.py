@@ -36,10 +36,16 @@ def _nullify_empty(df: DataFrame, cols) -> DataFrame:
     )
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    """All columns as text, names from the header; empty text is null."""
+def read_delimited(spark: SparkSession, path: str, sep: str, keep_empty: bool = False) -> DataFrame:
+    """All columns as text, names from the header.
+
+    By default empty text is null (the vendor files' convention).  With
+    ``keep_empty`` a quoted empty field reads back as an empty string and only
+    an unquoted empty field is null, matching :func:`write_delimited` with
+    ``keep_empty``.
+    """
     df = spark.read.options(**_TEXT_OPTIONS).csv(path, sep=sep, header=True, inferSchema=False)
-    return _nullify_empty(df, df.columns)
+    return df if keep_empty else _nullify_empty(df, df.columns)
 
 
 def scan_listing(spark: SparkSession, path: str) -> DataFrame:
@@ -48,14 +54,18 @@ def scan_listing(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str, compression: str | None,
-                    single_file: bool = False) -> None:
-    """Write text columns with a header, overwriting ``path``.
+                    single_file: bool = False, keep_empty: bool = False) -> None:
+    """Write columns with a header, overwriting ``path``.
 
     ``single_file`` merges the (already ordered) partitions into one part
-    without a shuffle, for consumers that expect one file.
+    without a shuffle, for consumers that expect one file.  ``keep_empty``
+    writes empty strings as a quoted empty field so they stay distinct from
+    nulls.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").options(**_TEXT_OPTIONS).option("emptyValue", "")
+    writer = out.write.mode("overwrite").options(**_TEXT_OPTIONS)
+    if not keep_empty:
+        writer = writer.option("emptyValue", "")
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path, sep=sep, header=True)
