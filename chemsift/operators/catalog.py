@@ -8,7 +8,10 @@ from pyspark.sql.window import Window
 
 from chemsift.operators.numbering import global_positions, max_int
 
-CATALOG_ORDER = [F.col("id").asc_nulls_first(), F.col("smiles").asc_nulls_first()]
+
+def catalog_order():
+    """(id, smiles) ascending, nulls first; text compares by code point."""
+    return [F.col("id").asc_nulls_first(), F.col("smiles").asc_nulls_first()]
 
 
 def empty_to_null(df: DataFrame, *cols: str) -> DataFrame:
@@ -26,7 +29,7 @@ def number_catalog(listing: DataFrame, start: int = 0) -> DataFrame:
     both columns take consecutive numbers.  Keys are longs, so catalogs past
     2**31 rows number correctly.
     """
-    numbered = global_positions(listing.select("id", "smiles"), CATALOG_ORDER, out="db_index", start=start)
+    numbered = global_positions(listing.select("id", "smiles"), catalog_order(), out="db_index", start=start)
     return numbered.select("db_index", "id", "smiles")
 
 
