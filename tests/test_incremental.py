@@ -20,6 +20,10 @@ def _store(spark, n=30):
     return spark.createDataFrame(rows, "db_index long, id string, smiles string, fingerprints binary")
 
 
+def _entries(df):
+    return sorted((r.db_index, r.shard, tuple(r.code)) for r in df.itertuples())
+
+
 def test_stop_and_resume_equals_one_full_build(spark, scratch):
     store = _store(spark)
     full = build_index_at(spark, store, scratch + "/full", shard_size=4).toPandas()
@@ -29,8 +33,7 @@ def test_stop_and_resume_equals_one_full_build(spark, scratch):
     extend_index(spark, store, part, shard_size=4)
     extend_index(spark, store, part, shard_size=4)  # nothing new: a no-op
     resumed = open_index(spark, store, part, shard_size=4).toPandas()
-    key = lambda df: sorted((r.db_index, r.shard, tuple(r.code)) for r in df.itertuples())
-    assert key(full) == key(resumed)
+    assert _entries(full) == _entries(resumed)
 
 
 def test_resume_load_twice_adds_rows_once(spark, scratch):
