@@ -40,20 +40,18 @@ def _source(spark: SparkSession, landing_path: str, schema: StructType | str,
 
 def stream_load_arrivals(spark: SparkSession, landing_path: str, table_path: str,
                          checkpoint_path: str, quarantine_path: str,
-                         schema: StructType | str, files_per_batch: int | None = 1,
-                         fingerprint=None) -> None:
+                         schema: StructType | str, fingerprint, files_per_batch: int | None = 1) -> None:
     """Load numbered-catalog chunk files into the compound table as they land.
 
     Each micro-batch is one ``resume_load``: keys already in the table (from
     earlier batches or the original load) are skipped, the winner of each new
-    key is fingerprinted and appended, and the other rows go to quarantine.
+    key is fingerprinted by ``fingerprint`` (rows -> rows with fp, n_on,
+    error) and appended, and the other rows go to quarantine.
     """
-    from chemsift.plans.arrivals import default_fingerprints, resume_load
-
-    fp = fingerprint or default_fingerprints
+    from chemsift.plans.arrivals import resume_load
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        resume_load(spark, batch, table_path, fp, quarantine_path)
+        resume_load(spark, batch, table_path, fingerprint, quarantine_path)
 
     _run(_source(spark, landing_path, schema, files_per_batch), per_batch, checkpoint_path)
 

@@ -3,7 +3,9 @@ import struct
 
 from pyspark.sql import functions as F
 
-from chemsift.plans.arrivals import loaded_rows, resume_load
+import os
+
+from chemsift.plans.arrivals import circular_fingerprinter, loaded_rows, resume_load
 from chemsift.plans.incremental import build_index_at, extend_index, open_index
 from chemsift.streaming import jobs
 
@@ -36,7 +38,11 @@ def test_stop_and_resume_equals_one_full_build(spark, scratch):
     assert _entries(full) == _entries(resumed)
 
 
-def test_resume_load_twice_adds_rows_once(spark, scratch):
+def _fingerprinter(spark, tables_dir):
+    return circular_fingerprinter(spark.read.parquet(os.path.join(tables_dir, "element_valences.parquet")))
+
+
+def test_resume_load_twice_adds_rows_once(spark, scratch, tables_dir):
     store = _store(spark, 5)
     table = scratch + "/table"
     store.write.parquet(table)
@@ -44,8 +50,9 @@ def test_resume_load_twice_adds_rows_once(spark, scratch):
     incoming = spark.createDataFrame(
         [("100", "n1", "CC", 1, t), ("101", "n2", "", 1, t), ("3", "old", "C", 1, t), ("bad", "x", "C", 1, t)],
         "db_index string, id string, smiles string, chunk int, arrived_at timestamp")
-    first = resume_load(spark, incoming, table)
-    second = resume_load(spark, incoming, table)
+    fingerprint = _fingerprinter(spark, tables_dir)
+    first = resume_load(spark, incoming, table, fingerprint)
+    second = resume_load(spark, incoming, table, fingerprint)
     assert sorted(r[0] for r in first.collect()) == [100, 101] and second.count() == 0
     added = {r["db_index"]: r for r in loaded_rows(spark, table, store).collect()}
     assert set(added) == {100, 101}
@@ -53,7 +60,7 @@ def test_resume_load_twice_adds_rows_once(spark, scratch):
     assert added[100]["fp"] is not None and added[100]["n_on"] > 0
 
 
-def test_stream_load_restarts_without_repeats(spark, scratch):
+def test_stream_load_restarts_without_repeats(spark, scratch, tables_dir):
     store = _store(spark, 5)
     table = scratch + "/table"
     store.write.parquet(table)
@@ -67,7 +74,8 @@ def test_stream_load_restarts_without_repeats(spark, scratch):
     for rows in chunks:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
     for _ in range(2):
-        jobs.stream_load_arrivals(spark, landing, table, scratch + "/ckpt", scratch + "/quarantine", schema)
+        jobs.stream_load_arrivals(spark, landing, table, scratch + "/ckpt", scratch + "/quarantine", schema,
+                                  _fingerprinter(spark, tables_dir))
     added = loaded_rows(spark, table, store).toPandas().set_index("db_index")
     assert sorted(added.index) == [200, 201, 202]
     assert added.loc[200, "id"] == "a"  # chunk 1 wins over the late row of chunk 2
