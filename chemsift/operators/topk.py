@@ -33,7 +33,8 @@ from chemsift import runtime, settings
 
 _POS_BITS = 40
 _POS_MASK = (1 << _POS_BITS) - 1
-_ROW_BLOCK = 1024
+# Blocks of 256 rows x 1024 queries keep the pair temporaries near the cache.
+_ROW_BLOCK = 256
 _QUERY_BLOCK = 1024
 
 TANIMOTO = "tanimoto"
@@ -80,23 +81,42 @@ def words_from_bytes(values) -> np.ndarray:
     return data.view(">u8").reshape(n, settings.N_WORDS).astype(np.uint64)
 
 
-def _pair_scores(rows: np.ndarray, queries: np.ndarray, metric: str) -> np.ndarray:
-    """(B, Q) popcounts of AND (common bits) or XOR (differing bits)."""
-    acc = np.zeros((rows.shape[0], queries.shape[0]), dtype=np.uint16)
+def _pair_scores(rows: np.ndarray, queries: np.ndarray, metric: str, scratch: dict) -> np.ndarray:
+    """(B, Q) popcounts of AND (common bits) or XOR (differing bits).
+
+    Temporaries are reused across calls (``scratch``) so the inner loop does
+    not allocate.
+    """
+    shape = (rows.shape[0], queries.shape[0])
+    if scratch.get("shape") != shape:
+        scratch.update(shape=shape, tmp=np.empty(shape, np.uint64), cnt=np.empty(shape, np.uint8))
+    tmp, cnt = scratch["tmp"], scratch["cnt"]
+    acc = np.zeros(shape, dtype=np.uint16)
     op = np.bitwise_and if metric == TANIMOTO else np.bitwise_xor
+    rows_t, queries_t = np.ascontiguousarray(rows.T), np.ascontiguousarray(queries.T)
     for w in range(settings.N_WORDS):
-        acc += np.bitwise_count(op(rows[:, w][:, None], queries[:, w][None, :]))
+        op(rows_t[w][:, None], queries_t[w][None, :], out=tmp)
+        np.bitwise_count(tmp, out=cnt)
+        np.add(acc, cnt, out=acc)
     return acc
 
 
 def _rank_keys(scores: np.ndarray, row_n_on: np.ndarray, q_n_on: np.ndarray,
                pos: np.ndarray, metric: str) -> np.ndarray:
-    s = scores.astype(np.int64)
+    """Larger is better: exact ratio (or fewer differing bits) first, then smaller db_index.
+
+    floor(ratio * 2**21) separates every two distinct ratios of integers up to
+    1024 (they differ by more than 2**-20), and equal ratios give equal
+    doubles, so the float division keeps the exact order.
+    """
     if metric == TANIMOTO:
+        s = scores.astype(np.float64)
         either = row_n_on[:, None] + q_n_on[None, :] - s
-        order = np.where(either > 0, (s << 21) // np.maximum(either, 1), 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ratio = np.where(either > 0, s / either, 0.0)
+        order = (ratio * float(1 << 21)).astype(np.int64)
     else:
-        order = settings.N_BITS - s
+        order = settings.N_BITS - scores.astype(np.int64)
     return (order << _POS_BITS) | (_POS_MASK - pos)[:, None]
 
 
@@ -117,6 +137,7 @@ def scan_rows(ids: np.ndarray, words: np.ndarray, qs: QuerySet, metric: str):
     k_eff = np.minimum(qs.k.astype(np.int64), n)
     by_k = np.argsort(k_eff, kind="stable")
     pos_all = np.arange(n, dtype=np.int64)
+    scratch: dict = {}
     out_q, out_r = [], []
     for start in range(0, len(by_k), _QUERY_BLOCK):
         qi = by_k[start: start + _QUERY_BLOCK]
@@ -125,19 +146,24 @@ def scan_rows(ids: np.ndarray, words: np.ndarray, qs: QuerySet, metric: str):
         if kmax <= 0:
             continue
         qw, qn = qs.words[qi], q_n_on[qi]
-        best = None
+        # best[:, j] holds query j's kmax best keys so far (-1 = empty); thr is
+        # the worst of them.  Only columns where a new key beats thr are merged.
+        best = np.full((kmax, len(qi)), -1, dtype=np.int64)
+        thr = np.full(len(qi), -1, dtype=np.int64)
         for r0 in range(0, n, _ROW_BLOCK):
             r1 = min(r0 + _ROW_BLOCK, n)
-            keys = _rank_keys(_pair_scores(words[r0:r1], qw, metric), row_n_on[r0:r1], qn,
+            keys = _rank_keys(_pair_scores(words[r0:r1], qw, metric, scratch), row_n_on[r0:r1], qn,
                               pos_all[r0:r1], metric)
-            merged = keys if best is None else np.vstack([best, keys])
-            if merged.shape[0] > kmax:
-                cut = np.argpartition(merged, merged.shape[0] - kmax, axis=0)[-kmax:]
-                merged = np.take_along_axis(merged, cut, axis=0)
-            best = merged
+            cols = np.nonzero((keys > thr[None, :]).any(axis=0))[0]
+            if cols.size == 0:
+                continue
+            merged = np.vstack([best[:, cols], keys[:, cols]])
+            cut = np.argpartition(merged, merged.shape[0] - kmax, axis=0)[-kmax:]
+            best[:, cols] = np.take_along_axis(merged, cut, axis=0)
+            thr[cols] = best[:, cols].min(axis=0)
         best = -np.sort(-best, axis=0)
         rank = np.arange(best.shape[0])[:, None]
-        r_idx, c_idx = np.nonzero(rank < kq[None, :])
+        r_idx, c_idx = np.nonzero((rank < kq[None, :]) & (best >= 0))
         chosen = best[r_idx, c_idx]
         out_q.append(qi[c_idx])
         out_r.append(_POS_MASK - (chosen & _POS_MASK))

@@ -21,9 +21,10 @@ DEFAULT_LSH_SEED = 0
 # bond / branch / dot symbols.  Alternatives are tried in this order.
 SMILES_TOKEN_PATTERN = r"\[[^\]]+\]|Br|Cl|[BCNOPSFI]|[bcnops]|%[0-9]{2}|[0-9]|[-=#$:/\\.()]"
 
-# Largest number of query fingerprints sent whole to every task.  Beyond it
+# Largest number of query fingerprints sent whole to every task (about 14 MB
+# at 100,000).  Beyond it
 # the search switches to tiles of queries and candidates.
-MAX_BROADCAST_QUERIES = 20_000
+MAX_BROADCAST_QUERIES = 100_000
 
 # Query and candidate tile sizes for the tiled search path.
 QUERY_TILE = 4_096
