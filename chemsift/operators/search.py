@@ -177,9 +177,9 @@ def rescore(candidates: DataFrame, store: DataFrame) -> DataFrame:
                               qkeys, "qkey")
     scored = with_fp.join(F.broadcast(q_fp), "qkey") if qkeys.count() <= settings.MAX_BROADCAST_ROWS \
         else with_fp.join(q_fp, "qkey")
-    common = bits.common_bits("fp", "qfp")
-    either = bits.popcount("fp") + bits.popcount("qfp") - common
-    return scored.withColumn("ratio", bits.tanimoto_ratio(common, either)).drop("fp", "qfp")
+    scored = scored.withColumn("_c", bits.common_bits("fp", "qfp")).withColumn(
+        "_e", bits.popcount("fp") + bits.popcount("qfp") - F.col("_c"))
+    return scored.withColumn("ratio", bits.tanimoto_ratio("_c", "_e")).drop("fp", "qfp", "_c", "_e")
 
 
 def rerank_shards(candidates: DataFrame, store: DataFrame, requests: DataFrame) -> DataFrame:
