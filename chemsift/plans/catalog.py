@@ -60,7 +60,7 @@ def smiles_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smiles_syntax_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Basic syntax verdict for every distinct listing SMILES."""
+    """Basic syntax check result for every distinct listing SMILES."""
     return smiles_text.syntax_check(read_table(spark, tables_dir, "catalog_listing"),
                                     read_table(spark, tables_dir, "element_valences"))
 
