@@ -157,9 +157,13 @@ def similarity_join(spark: SparkSession, tables_dir: str, threshold: float = 0.8
     return _similarity_join(_store(spark, tables_dir), threshold)
 
 
-def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A status for every search request."""
-    return validate(read_table(spark, tables_dir, "search_requests"), _store(spark, tables_dir))
+def validate_requests(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """A status for every search request; rejected ones are also written to their own table."""
+    status = runtime.materialize(
+        validate(read_table(spark, tables_dir, "search_requests"), _store(spark, tables_dir)))
+    path = rejects_path or runtime.scratch_path(spark, "rejected-requests")
+    status.where(F.col("status") != "ok").write.mode("overwrite").parquet(path)
+    return status
 
 
 def verify_hits_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
