@@ -186,6 +186,12 @@ SELECT db_index, CASE WHEN fingerprints IS NULL THEN 'missing' WHEN {_VALID} THE
 FROM compound_store
 """
 
+INDEX_REJECTS_SQL = f"""
+SELECT db_index, CASE WHEN fingerprints IS NULL THEN 'missing' ELSE 'wrong_length' END AS status,
+       octet_length(fingerprints)::INTEGER AS n_bytes
+FROM compound_store WHERE fingerprints IS NULL OR NOT {_VALID}
+"""
+
 TABLE_STATS_SQL = f"""
 SELECT count(*) AS rows, count(fingerprints) AS with_fp,
        count(*) FILTER (WHERE {_VALID}) AS valid_fp, 5 AS n_columns
