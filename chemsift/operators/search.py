@@ -82,7 +82,7 @@ def ranked_neighbours(candidates: DataFrame, queries: DataFrame, metric: str = t
     group = ["qkey"] + (["grp"] if group_col else [])
     ranked = ranks_within(kept, group, order, max_group_rows=bound)
     limits = queries.select("qkey", F.col("k").alias("_k"))
-    return ranked.join(F.broadcast(limits), "qkey").where(F.col("rank") <= F.col("_k")).drop("_k")
+    return runtime.join_sized(ranked, limits, "qkey").where(F.col("rank") <= F.col("_k")).drop("_k")
 
 
 def attach_text(rows: DataFrame, store: DataFrame) -> DataFrame:
