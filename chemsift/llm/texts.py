@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import ArrowUDFType
+
+from chemsift.runtime import ship_package
 
 # Bytes of text that a Python worker handles at once.
 SLICE_BYTES = 4 << 20
@@ -51,19 +54,35 @@ def text_list(column: pa.Array) -> list[str]:
 
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, *, rows: int, max_chars: int,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """A bounded sample of labelled texts: (label, text), at most ``rows`` rows.
+    """A bounded sample of labelled texts: (label, text), at most ``rows`` of each of the labels 0 and 1.
 
     Rows are chosen by the hash of their id, so the sample is the same in every
     run and spreads over the whole table.  Texts above ``max_chars`` characters
-    are left out of the sample (not cut), which bounds its size in bytes.
-    ``labels`` holds (doc_id, label) without nulls.
+    are left out (not cut), which bounds the sample in bytes.  Rows with a null
+    id, label or text are left out too; of repeated ids one counts.
+    """
+    named = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("label")).where("_id IS NOT NULL")
+    named = named.groupBy("_id").agg(F.max("label").alias("label"))
+    some = [named.where(F.col("label") == value).orderBy(F.xxhash64("_id"), "_id").limit(rows) for value in (0, 1)]
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).where(F.length("text") <= max_chars)
+    return texts.join(F.broadcast(some[0].unionByName(some[1])), "_id").dropDuplicates(["_id"]).select("label", "text")
+
+
+def text_scorer(spark: SparkSession, model):
+    """A column function that gives each text the model's score; ``model.score`` takes a list of strings.
+
+    The model is broadcast, so it must be small.  Null texts are scored as empty.
     """
-    chosen = (
-        labels.select(F.col(doc_id).alias("_id"), F.col(label).alias("label"))
-        .where(F.col("_id").isNotNull() & F.col("label").isNotNull())
-        .groupBy("_id").agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("_id"), "_id").limit(rows)
-    )
-    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
-    texts = texts.where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
-    return texts.join(F.broadcast(chosen), "_id").select("_id", "label", "text").limit(rows)
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            batch = pa.RecordBatch.from_arrays([column], names=["text"])
+            found = [model_scores(shared.value, part) for part in slices([batch])]
+            yield pa.array(np.concatenate([*found, np.empty(0)]), pa.float64())
+
+    def model_scores(model, part: pa.RecordBatch) -> np.ndarray:
+        return np.asarray(model.score(text_list(part.column("text"))), np.float64)
+
+    return F.arrow_udf(score, "double", ArrowUDFType.SCALAR_ITER)
