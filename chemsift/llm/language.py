@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 from chemsift.llm.texts import in_fold, read_table, slices, text_list
 from chemsift.runtime import ship_package
 
-DIMENSIONS = 1024
+DIMENSIONS = 512
 UNKNOWN = "und"
 
 # Training texts, and the characters that each may have.
 TRAINING_ROWS = 5000
 TRAINING_CHARS = 10_000
 
-# Trigrams whose vectors a Python worker remembers: 4 KB each.
+# Trigrams whose vectors a Python worker remembers: 2 KB each.
 CACHED_TRIGRAMS = 20_000
+# Texts that are bundled at once.
+TEXTS_AT_ONCE = 64
 
 # Bits of a code point.
 _POINT = 21
@@ -72,25 +74,30 @@ class Encoder:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         return np.unique(points[:-2] << 2 * _POINT | points[1:-1] << _POINT | points[2:], return_counts=True)
 
-    def bundle(self, text: str) -> np.ndarray | None:
-        """The vector of a text, or None if it has no letter."""
-        codes, counts = self.trigrams(text)
-        if not len(codes):
-            return None
-        total = np.zeros(self.dimensions, np.float32)
-        for start in range(0, len(codes), CACHED_TRIGRAMS):
-            some = codes[start:start + CACHED_TRIGRAMS].tolist()
-            new = [c for c in some if c not in self.known]
-            if len(self.known) + len(new) > CACHED_TRIGRAMS:
-                self.known.clear()
-                new = some
-            for code in new:
-                self.vectors[len(self.known)] = self.trigram(code)
-                self.known[code] = len(self.known)
-            rows = np.fromiter(map(self.known.__getitem__, some), np.int64, len(some))
-            total += counts[start:start + CACHED_TRIGRAMS].astype(np.float32) @ self.vectors[rows]
+    def bundle(self, texts: list[str]) -> np.ndarray:
+        """A row for each text: the sum of its trigrams' vectors, zeros if it has no letter."""
+        parts = [self.trigrams(t) for t in texts]
+        total = np.zeros((len(texts), self.dimensions), np.float32)
+        every = np.unique(np.concatenate([codes for codes, _ in parts])) if parts else np.empty(0, np.int64)
+        for start in range(0, len(every), CACHED_TRIGRAMS):
+            some = every[start:start + CACHED_TRIGRAMS]
+            counts = np.zeros((len(texts), len(some)), np.float32)
+            for row, (codes, count) in zip(counts, parts):
+                low, high = np.searchsorted(codes, [some[0], some[-1] + 1])
+                row[np.searchsorted(some, codes[low:high])] = count[low:high]
+            total += counts @ self._vectors_of(some.tolist())
         return total
 
+    def _vectors_of(self, codes: list[int]) -> np.ndarray:
+        new = [c for c in codes if c not in self.known]
+        if len(self.known) + len(new) > CACHED_TRIGRAMS:
+            self.known.clear()
+            new = codes
+        for code in new:
+            self.vectors[len(self.known)] = self.trigram(code)
+            self.known[code] = len(self.known)
+        return self.vectors[[self.known[c] for c in codes]]
+
 
 _ENCODER: list[Encoder] = []
 
@@ -106,14 +113,16 @@ class LanguageModel:
     languages: list[str]
     prototypes: np.ndarray
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """A language and its cosine, 0 at least; ties go to the first in alphabetical order."""
-        vector = encoder().bundle(text)
-        if vector is None or not self.languages:
-            return UNKNOWN, 0.0
-        cosines = self.prototypes @ vector / max(float(np.linalg.norm(vector)), 1e-9)
-        best = int(cosines.argmax())
-        return self.languages[best], min(max(float(cosines[best]), 0.0), 1.0)
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+        """Each text's language and its cosine, 0 at least; ties go to the first in alphabetical order."""
+        vectors = encoder().bundle(texts)
+        length = np.linalg.norm(vectors, axis=1)
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        cosines = vectors @ self.prototypes.T / np.maximum(length, 1e-9)[:, None]
+        best = cosines.argmax(axis=1)
+        names = [self.languages[i] if n else UNKNOWN for i, n in zip(best, length)]
+        return names, np.clip(cosines.max(axis=1), 0, 1).astype(np.float64)
 
 
 def train_on(docs: DataFrame, rows: int = TRAINING_ROWS, text: str = "text", lang: str = "lang",
@@ -133,10 +142,12 @@ def train_on(docs: DataFrame, rows: int = TRAINING_ROWS, text: str = "text", lan
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in slices(batches):
-            for name, words in zip(batch.column("lang").to_pylist(), text_list(batch.column("text"))):
-                vector = encoder().bundle(words)
-                if vector is not None:
-                    sums[name] = sums.get(name, 0) + vector / max(np.linalg.norm(vector), 1e-9)
+            names, texts = batch.column("lang").to_pylist(), text_list(batch.column("text"))
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                vectors = encoder().bundle(texts[i:i + TEXTS_AT_ONCE])
+                vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+                for name, vector in zip(names[i:i + TEXTS_AT_ONCE], vectors.astype(np.float64)):
+                    sums[name] = sums.get(name, 0) + vector
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
             names=["lang", "vector"])
@@ -159,10 +170,12 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [shared.value.predict(t) for t in text_list(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())], names=["doc_id", "language", "cosine"])
+            texts = text_list(batch.column("text"))
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                names, cosines = shared.value.predict(texts[i:i + TEXTS_AT_ONCE])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(i, TEXTS_AT_ONCE), pa.array(names, pa.string()), pa.array(cosines)],
+                    names=["doc_id", "language", "cosine"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
