@@ -64,8 +64,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
     id or text pass through with 0; repeated rows of one id are treated alike.
     """
     lines = materialize(document_lines(docs, min_words, doc_id, text, site))
+    # Written first, so that the join below can split a line that occurs everywhere.
+    spread = materialize(widespread(lines, min_sites))
     repeated = (
-        lines.join(widespread(lines, min_sites), "hash")
+        lines.join(spread, "hash")
         .where(~((F.col("doc_id") == F.col("first_id")) & (F.col("at") == F.col("first_at"))))
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("_at"))
     )

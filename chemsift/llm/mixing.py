@@ -18,7 +18,7 @@ from chemsift.llm.texts import read_table
 # Slots in a cycle: the precision of the weights.
 CYCLE = 1000
 BLOCK_CHARS = 100_000
-# Documents of a source that one window orders.
+# Most documents that one window orders.
 SLICE_ROWS = 20_000
 
 
@@ -76,15 +76,14 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BL
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(source), F.lit("")).alias("source"),
                        F.coalesce(F.length(F.col(text)), F.lit(0)).cast("long").alias("chars"),
                        F.xxhash64(F.col(doc_id)).alias("place"))
-    sizes = rows.groupBy("source").agg(F.count("*").alias("rows"), F.sum("chars").alias("chars"))
+    sizes = rows.groupBy("source").agg(F.sum("chars").alias("chars"))
     if weights is None:
         weights = even_out(sizes)
     weights = weights.select(F.coalesce("source", F.lit("")).alias("source"), F.col("weight").cast("double"))
     plan = schedule(weights.join(sizes.select("source"), "source", "left_semi").where("weight > 0"), cycle)
-    # Hash ranges of a source hold about SLICE_ROWS documents each, so that no window grows with the source.
-    cut = sizes.select("source", F.ceil(F.col("rows") / SLICE_ROWS).alias("cuts"))
-    part = F.floor((F.col("place") / 2.0**64 + 0.5) * F.col("cuts"))
-    sliced = rows.join(cut, "source").select("doc_id", "source", "chars", "place", part.alias("part"))
+    # A range of hashes holds about SLICE_ROWS documents, so that no window grows with its source.
+    ranges = -(-rows.count() // SLICE_ROWS)
+    sliced = rows.withColumn("part", F.floor((F.col("place") / 2.0**64 + 0.5) * ranges))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy("source", "part").agg(F.sum("chars").alias("sum")).select(
         "source", "part", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("offset"))

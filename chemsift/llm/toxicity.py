@@ -30,7 +30,7 @@ PAD = b" " * 16
 # Longest length that is told apart, of windows and of their compressed forms.
 LONGEST = 64
 # Windows whose scores a Python worker remembers.
-CACHED_WINDOWS = 800_000
+CACHED_WINDOWS = 300_000
 # Windows below this log ratio count as ordinary.
 LEAST_RATIO = 2.2
 # A text with a higher mean is as toxic as can be.
