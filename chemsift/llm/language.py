@@ -156,7 +156,7 @@ def train_on(docs: DataFrame, rows: int = TRAINING_ROWS, text: str = "text", lan
     totals = (parts.select("lang", F.posexplode("vector").alias("i", "x")).groupBy("lang", "i").agg(F.sum("x").alias("x"))
               .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("v"))
               .select("lang", F.col("v.x").alias("v")).orderBy("lang").collect())
-    vectors = np.array([r.v for r in totals]).reshape(len(totals), -1)
+    vectors = np.array([r.v for r in totals]).reshape(len(totals), DIMENSIONS)
     return LanguageModel([r.lang for r in totals], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
 
 
