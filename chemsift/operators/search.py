@@ -72,8 +72,9 @@ def ranked_neighbours(candidates: DataFrame, queries: DataFrame, metric: str = t
     query's survivors are few (k x tasks), otherwise global positions.
     """
     kept = topk.top_k_candidates(candidates, queries, metric, group_col)
-    k_max = queries.agg(F.max("k")).collect()[0][0] or 0
-    bound = int(k_max) * _task_count(candidates)
+    asked = queries.agg(F.max("k"), F.count("*")).first()
+    # Tiles keep k rows each, however many there are; only tasks have a known number.
+    bound = int(asked[0] or 0) * _task_count(candidates) if asked[1] <= settings.MAX_BROADCAST_QUERIES else None
     if metric == topk.TANIMOTO:
         kept = kept.withColumn("ratio", bits.tanimoto_ratio("a", "b"))
         order = [F.col("ratio").desc(), F.col("db_index").asc()]
@@ -170,11 +171,12 @@ def rescore(candidates: DataFrame, store: DataFrame) -> DataFrame:
     their count decides whether they are broadcast into the fingerprint scan.
     """
     fixed = runtime.materialize(candidates)
-    valid = valid_fingerprints(store).select("db_index", bits.decode_words("fp").alias("fp"))
-    with_fp = runtime.join_sized(valid, fixed, "db_index")
+    valid = valid_fingerprints(store).select("db_index", "fp")
+    # Decoded after the join, which keeps few of the stored rows.
+    with_fp = runtime.join_sized(valid, fixed, "db_index").withColumn("fp", bits.decode_words("fp"))
     qkeys = fixed.select("qkey").distinct()
     q_fp = runtime.join_sized(valid.withColumnRenamed("db_index", "qkey").withColumnRenamed("fp", "qfp"),
-                              qkeys, "qkey")
+                              qkeys, "qkey").withColumn("qfp", bits.decode_words("qfp"))
     scored = with_fp.join(F.broadcast(q_fp), "qkey") if qkeys.count() <= settings.MAX_BROADCAST_ROWS \
         else with_fp.join(q_fp, "qkey")
     scored = scored.withColumn("_c", bits.common_bits("fp", "qfp")).withColumn(

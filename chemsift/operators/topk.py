@@ -259,17 +259,21 @@ def top_k_candidates(candidates: DataFrame, queries: DataFrame, metric: str = TA
 
 def _tiled_candidates(cands: DataFrame, queries: DataFrame, metric: str,
                       group_col: str | None, n_queries: int) -> DataFrame:
-    """Many queries: bounded (query block, candidate block) groups."""
+    """Many queries: bounded (query block, candidate block) groups.
+
+    Both sides number their blocks in the same type: keys of different types
+    would hash to different partitions and never meet.
+    """
     n_cands = cands.count()
     n_qb = max(1, -(-n_queries // settings.QUERY_TILE))
     n_cb = max(1, -(-n_cands // settings.CANDIDATE_TILE))
-    c_rep = cands.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))).withColumn(
-        "_cb", F.pmod(F.xxhash64("db_index"), F.lit(n_cb))
+    c_rep = cands.withColumn("_qb", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_qb - 1).cast("bigint")))).withColumn(
+        "_cb", F.pmod(F.xxhash64("db_index"), F.lit(n_cb).cast("bigint"))
     )
     q_rep = (
         queries.select("qkey", "fp", "k")
-        .withColumn("_qb", F.pmod(F.xxhash64("qkey"), F.lit(n_qb)))
-        .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1).cast("bigint"))))
+        .withColumn("_qb", F.pmod(F.xxhash64("qkey"), F.lit(n_qb).cast("bigint")))
+        .withColumn("_cb", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_cb - 1).cast("bigint"))))
     )
     with_group = group_col is not None
 

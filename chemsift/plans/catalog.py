@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chemsift.operators import catalog as C
 from chemsift.operators import smiles_text
@@ -44,7 +45,10 @@ def head_subset(spark: SparkSession, listing: DataFrame, out_path: str, n: int =
     Returns the copied rows with their zero-based file line.
     """
     rows = C.head_rows(listing, n)
-    ordered = rows.orderBy("line").select(*[c for c in listing.columns])
+    # Timestamps keep their microseconds.
+    exact = {name for name, kind in listing.dtypes if kind.startswith("timestamp")}
+    ordered = rows.orderBy("line").select(*[
+        F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(c) if c in exact else F.col(c) for c in listing.columns])
     files.write_delimited(ordered, out_path, "\t", "bzip2", single_file=True)
     return rows.select("line", *listing.columns)
 

@@ -101,17 +101,17 @@ def assign_shards(spark: SparkSession, tables_dir: str,
 
 def build_index(spark: SparkSession, tables_dir: str,
                 shard_size: int = settings.DEFAULT_SHARD_SIZE,
-                seed: int = settings.DEFAULT_LSH_SEED) -> DataFrame:
+                seed: int = settings.DEFAULT_LSH_SEED, rejects_path: str | None = None) -> DataFrame:
     """Build the LSH index into a new folder; returns its entries as written.
 
-    Rows with null or wrong-length fingerprints are left out; see
-    :func:`index_rejects` for the report of them.
+    Rows with null or wrong-length fingerprints are left out and reported, with
+    the reason, in the table at ``rejects_path`` (by default beside the index).
     """
     from chemsift.plans.incremental import build_index_at
 
     store = _store(spark, tables_dir)
     path = runtime.scratch_path(spark, "lsh-index")
-    return build_index_at(spark, store, path, shard_size, seed)
+    return build_index_at(spark, store, path, shard_size, seed, rejects_path or f"{path}-rejects")
 
 
 def scan_index(spark: SparkSession, tables_dir: str,
@@ -162,7 +162,8 @@ def validate_requests(spark: SparkSession, tables_dir: str, rejects_path: str |
     status = runtime.materialize(
         validate(read_table(spark, tables_dir, "search_requests"), _store(spark, tables_dir)))
     path = rejects_path or runtime.scratch_path(spark, "rejected-requests")
-    status.where(F.col("status") != "ok").write.mode("overwrite").parquet(path)
+    # Requests by SMILES are valid and served by their own jobs.
+    status.where(~F.col("status").isin("ok", "smiles_query")).write.mode("overwrite").parquet(path)
     return status
 
 

@@ -62,8 +62,12 @@ def _layout(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(n, "db_index").sortWithinPartitions("db_index")
 
 
-def write_compounds(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write compound rows to ``path`` in ``replace`` or ``append`` mode."""
+def write_compounds(df: DataFrame, path: str, mode: str = "append", skip_problems: bool = False) -> None:
+    """Write compound rows to ``path`` in ``replace`` or ``append`` mode.
+
+    With ``skip_problems`` an append leaves out the rows whose key is null,
+    repeated or stored, instead of refusing all rows.
+    """
     spark = df.sparkSession
     if mode == "replace":
         # Materialize first: the rows may be read from ``path`` itself.
@@ -73,7 +77,11 @@ def write_compounds(df: DataFrame, path: str, mode: str = "append") -> None:
     if mode != "append":
         raise ValueError(f"unknown mode {mode!r}")
     stored = read_compounds(spark, path)
-    problems = key_problems(df.select("db_index"), stored).limit(20).collect()
+    found = key_problems(df.select("db_index"), stored)
+    if skip_problems:
+        bad = runtime.materialize(found.where("db_index IS NOT NULL").select("db_index").distinct())
+        df = df.where("db_index IS NOT NULL").join(bad, "db_index", "left_anti").select(df.columns)
+    problems = [] if skip_problems else found.limit(20).collect()
     if problems:
         raise KeyConflict([tuple(r) for r in problems])
     _layout(df).write.mode("append").parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chemsift import settings
+from chemsift import runtime, settings
 
 
 def _run(stream: DataFrame, batch_fn, checkpoint_path: str, files_per_batch: int | None = None) -> None:
@@ -87,17 +87,19 @@ def stream_search_requests(spark: SparkSession, landing_path: str, store: DataFr
                            files_per_batch: int | None = 1) -> None:
     """Answer search requests as they land with their exact top k, appended to a results table.
 
-    Requests whose id is already in the results table are skipped, so a
-    re-run batch answers nothing twice.
+    A re-run batch adds only the rows of its answers that the results table
+    lacks, so a part-written answer is completed and none is given twice.
     """
     from chemsift.operators import search as S
     from chemsift.sources.compound_table import read_compounds
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         done = read_compounds(spark, results_path)
-        todo = batch if done is None else batch.join(done.select("request_id").distinct(), "request_id", "left_anti")
-        if not todo.limit(1).count():
-            return
-        S.search_exact(store, todo).write.mode("append").parquet(results_path)
+        answers = S.search_exact(store, batch)
+        if done is not None:
+            written = runtime.materialize(done.select("request_id", "rank").join(
+                batch.select("request_id").distinct(), "request_id", "left_semi"))
+            answers = answers.join(written, ["request_id", "rank"], "left_anti").select(answers.columns)
+        answers.write.mode("append").parquet(results_path)
 
     _run(_source(spark, landing_path, schema, files_per_batch), per_batch, checkpoint_path)

@@ -80,3 +80,51 @@ def test_stream_load_restarts_without_repeats(spark, scratch, tables_dir):
     assert sorted(added.index) == [200, 201, 202]
     assert added.loc[200, "id"] == "a"  # chunk 1 wins over the late row of chunk 2
     assert spark.read.parquet(scratch + "/quarantine").count() == 1
+
+
+def test_a_part_written_extension_is_completed(spark, scratch):
+    from chemsift.sources import index_store
+
+    store, path = _store(spark), scratch + "/idx"
+    full = build_index_at(spark, store, scratch + "/full", shard_size=4).toPandas()
+    extend_index(spark, store.where(F.col("db_index") < 20), path, shard_size=4)
+    # A stopped run: some of the next shards are there, the settings still name the old end.
+    later = index_store.scan_index(spark, scratch + "/full").where("db_index >= 20 AND shard IN (1, 3)")
+    index_store.write_entries(later, path, "append")
+    extend_index(spark, store, path, shard_size=4, rejects_path=scratch + "/rejects")
+    assert _entries(open_index(spark, store, path, shard_size=4).toPandas()) == _entries(full)
+    rejects = {r["db_index"] for r in spark.read.parquet(scratch + "/rejects").collect()}
+    assert rejects == {i * 3 for i in range(30) if i % 7 == 0 and i * 3 > 18}
+
+
+def test_a_repeated_load_quarantines_each_row_once(spark, scratch, tables_dir):
+    table, quarantine = scratch + "/table", scratch + "/quarantine"
+    _store(spark, 5).write.parquet(table)
+    t = dt.datetime(2025, 1, 1)
+    incoming = spark.createDataFrame(
+        [("100", "n1", "CC", 1, t), ("100", "n2", "CO", 2, t), ("3", "old", "C", 1, t), (None, "x", "C", 1, t)],
+        "db_index string, id string, smiles string, chunk int, arrived_at timestamp")
+    for _ in range(2):
+        resume_load(spark, incoming, table, _fingerprinter(spark, tables_dir), quarantine)
+    rows = spark.read.parquet(quarantine).collect()
+    assert sorted((r["id"], r["reason"]) for r in rows) == [("n2", "duplicate"), ("old", "stored"), ("x", "bad_key")]
+
+
+def test_half_the_rows_without_a_key_are_classified_alike(spark):
+    from chemsift.operators.arrivals import classify
+
+    t = dt.datetime(2025, 1, 1)
+    rows = [(None if i % 2 else "7", f"n{i}", "C", i, t) for i in range(40)]
+    incoming = spark.createDataFrame(rows, "db_index string, id string, smiles string, chunk int, arrived_at timestamp")
+    counts = {r["outcome"]: r["count"] for r in classify(incoming, None).groupBy("outcome").count().collect()}
+    assert counts == {"bad_key": 20, "loaded": 1, "duplicate": 19}
+
+
+def test_an_append_can_skip_problem_rows(spark, scratch):
+    from chemsift.sources.compound_table import write_compounds
+
+    schema = "db_index long, id string"
+    write_compounds(spark.createDataFrame([(1, "a")], schema), scratch + "/t", "replace")
+    new = spark.createDataFrame([(1, "b"), (2, "c"), (3, "d"), (3, "e"), (None, "f")], schema)
+    write_compounds(new, scratch + "/t", "append", skip_problems=True)
+    assert sorted(map(tuple, spark.read.parquet(scratch + "/t").collect())) == [(1, "a"), (2, "c")]

@@ -85,3 +85,33 @@ def test_empty_index_and_no_valid_rows_give_empty_results(spark, scratch):
     out = S.finish(S.lsh_search(index, store, req), store)
     assert out.columns == S.RESULT_COLUMNS and out.count() == 0
     assert S.search_exact(store, req).count() == 0
+
+
+def test_many_queries_find_the_same_rows_as_few(spark, monkeypatch):
+    from chemsift import settings
+
+    store = _store(spark)
+    requests = spark.createDataFrame([(i, i, None, 6, None, None) for i in range(25)], REQ_SCHEMA)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = lambda: [sorted(map(tuple, search(store, requests).collect())) for search in (S.exact_search, S.hamming_search)]
+    few = rows()
+    monkeypatch.setattr(settings, "MAX_BROADCAST_QUERIES", 3)
+    monkeypatch.setattr(settings, "QUERY_TILE", 4)
+    monkeypatch.setattr(settings, "CANDIDATE_TILE", 5)
+    spark.conf.set(setting, "false")  # merged partitions would bring tiles together by chance
+    try:
+        assert rows() == few and len(few[0]) == 150
+    finally:
+        spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize("threshold", [0.54, 0.68, 0.8])
+def test_similarity_join_keeps_pairs_right_at_the_threshold(spark, threshold):
+    from chemsift.operators.pairs import similarity_join
+
+    # 135 of 250 bits is exactly 0.54, 170 of 250 is 0.68 and 200 of 250 is 0.8.
+    sizes = {1: 135, 2: 170, 3: 200, 4: 250}
+    store = spark.createDataFrame([(i, "Z", "C", _fp(range(n))) for i, n in sizes.items()], STORE_SCHEMA)
+    expected = {(a, b) for a in sizes for b in sizes if a < b and sizes[a] / sizes[b] >= threshold}
+    for block in (1, 2048):
+        assert {(r["a"], r["b"]) for r in similarity_join(store, threshold, block).collect()} == expected
