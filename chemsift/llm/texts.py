@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import ArrowUDFType
 
 from chemsift.runtime import ship_package
 
@@ -85,4 +84,4 @@ def text_scorer(spark: SparkSession, model):
     def model_scores(model, part: pa.RecordBatch) -> np.ndarray:
         return np.asarray(model.score(text_list(part.column("text"))), np.float64)
 
-    return F.arrow_udf(score, "double", ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(score, "double")
