@@ -49,7 +49,8 @@ def widespread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     spread = materialize(spread.select("hash", "sites", F.col("first.doc_id").alias("first_id"),
                                        F.col("first.at").alias("first_at")))
     near = spread.where(F.col("sites") <= min_sites * (1 + error)).select("hash")
-    exact = (lines.join(near, "hash", "left_semi").select("hash", "site").distinct()
+    # Distinct before the join: a line that occurs everywhere then has one row for each site.
+    exact = (lines.select("hash", "site").distinct().join(near, "hash", "left_semi")
              .groupBy("hash").agg(F.count("*").alias("exact")))
     return (spread.join(exact, "hash", "left").withColumn("sites", F.coalesce("exact", "sites"))
             .drop("exact").where(F.col("sites") >= min_sites))
