@@ -106,3 +106,12 @@ def in_mixed_order(docs: DataFrame) -> DataFrame:
     ids = docs.where(F.col("doc_id").isNotNull())
     order = mix(ids).groupBy("doc_id").agg(F.min(F.struct(F.col("slot").isNull(), "slot", "place")).alias("_order"))
     return docs.join(order, "doc_id", "left").orderBy(F.col("_order").asc_nulls_last()).select(docs.columns)
+
+
+def with_positions(docs: DataFrame) -> DataFrame:
+    """The documents in mixed order with a new column ``position``: unique, and ascending in that order.
+
+    Files are not read back in the order of their names, so the order of rows
+    alone is lost once they are written to several.  Positions have gaps.
+    """
+    return in_mixed_order(docs).withColumn("position", F.monotonically_increasing_id())

@@ -14,7 +14,7 @@ import functools
 import itertools
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -179,8 +179,9 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode every whole text and decode the ids again: (doc_id, ids, decoded).
+def encode_texts(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text",
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Encode every whole text and decode the ids again: (doc_id, ids, decoded) and the columns named in ``keep``.
 
     A null text counts as empty and has no ids; null and repeated ids of
     documents keep their rows; other columns are not read.  ``model`` (under a
@@ -195,12 +196,13 @@ def encode_texts(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: st
             ids = [pieces.encode(t) for t in text_list(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
-                 pa.array([pieces.decode(x) for x in ids], pa.string())],
-                names=["doc_id", "ids", "decoded"])
+                 pa.array([pieces.decode(x) for x in ids], pa.string()), *map(batch.column, keep)],
+                names=["doc_id", "ids", "decoded", *keep])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *keep)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded string")
+    kept = "".join(f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
+    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded string{kept}")
 
 
 def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

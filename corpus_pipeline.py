@@ -27,11 +27,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return mixing.in_mixed_order(docs)
+    return mixing.with_positions(docs)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return pieces.encode_texts(docs, pieces.read_model())
+    return pieces.encode_texts(docs, pieces.read_model(), keep=["position"])
 
 
 STAGES = [
@@ -44,7 +44,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table: (doc_id, ids, decoded) of every document that stays, in mixed order."""
+    """All stages over the documents table: (doc_id, ids, decoded, position) of every document that stays.
+
+    Sorting by position gives the mixed order.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
