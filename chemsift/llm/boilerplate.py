@@ -15,8 +15,12 @@ from chemsift.llm.texts import read_table
 from chemsift.runtime import materialize
 
 MIN_SITES = 5
-# Shorter lines recur by chance and carry no boilerplate.
+# Lines of fewer words also recur by chance, so they must be on so many times as many sites.
 MIN_WORDS = 5
+SHORT_FACTOR = 4
+# Letters of scripts that put no spaces between words; two of them count as a word.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+WORD = rf"(?:[{UNSPACED}]{{1,2}}+[\p{{P}}\p{{M}}]*+|[^\s{UNSPACED}]++)"
 # log2 of the buckets of a sketch, and how many standard errors from the threshold count as near.
 SKETCH_BITS = 10
 NEAR_ERRORS = 6
@@ -24,36 +28,40 @@ NEAR_ERRORS = 6
 
 def document_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id",
                    text: str = "text", site: str = "source") -> DataFrame:
-    """(hash, doc_id, site, at): the trimmed lines of min_words words or more, with their positions.
+    """(hash, doc_id, site, at, short): the trimmed lines that are not blank, with their positions.
 
-    Rows without an id or text have no lines; documents without a site share one.
+    Lines of fewer than ``min_words`` words are short.  Rows without an id or text
+    have no lines; documents without a site share one.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                        F.col(text).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = rows.select("doc_id", "site", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where(F.col("line").rlike(rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S"))
-    return lines.select(F.xxhash64(F.trim("line")).alias("hash"), "doc_id", "site", "at")
+    short = ~F.col("line").rlike(rf"^\s*+(?:{WORD}\s*+){{{min_words}}}")
+    return lines.where(F.col("line").rlike(r"\S")).select(
+        F.xxhash64(F.trim("line")).alias("hash"), "doc_id", "site", "at", short.alias("short"))
 
 
 def widespread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """(hash, sites, first_id, first_at): lines on at least min_sites sites and where they first occur.
 
-    ``sites`` is exact near the threshold and an estimate above it.  The first
-    occurrence has the smallest doc_id, then the smallest position.
+    Short lines must be on SHORT_FACTOR times as many.  ``sites`` is exact near the
+    threshold and an estimate above it.  The first occurrence has the smallest
+    doc_id, then the smallest position.
     """
     error = NEAR_ERRORS * 1.04 / 2 ** (SKETCH_BITS / 2)
     spread = lines.groupBy("hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
         F.min(F.struct("doc_id", "at")).alias("first"),
-    ).where(F.col("sites") >= min_sites * (1 - error))
-    spread = materialize(spread.select("hash", "sites", F.col("first.doc_id").alias("first_id"),
+        F.when(F.max("short"), min_sites * SHORT_FACTOR).otherwise(min_sites).alias("least"),
+    ).where(F.col("sites") >= F.col("least") * (1 - error))
+    spread = materialize(spread.select("hash", "sites", "least", F.col("first.doc_id").alias("first_id"),
                                        F.col("first.at").alias("first_at")))
-    near = spread.where(F.col("sites") <= min_sites * (1 + error)).select("hash")
+    near = spread.where(F.col("sites") <= F.col("least") * (1 + error)).select("hash")
     # Distinct before the join: a line that occurs everywhere then has one row for each site.
     exact = (lines.select("hash", "site").distinct().join(near, "hash", "left_semi")
              .groupBy("hash").agg(F.count("*").alias("exact")))
     return (spread.join(exact, "hash", "left").withColumn("sites", F.coalesce("exact", "sites"))
-            .drop("exact").where(F.col("sites") >= min_sites))
+            .where(F.col("sites") >= F.col("least")).drop("exact", "least"))
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS,
@@ -61,8 +69,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
     """The documents with a new column ``lines_removed`` and without repeated widespread lines.
 
     Each line found on ``min_sites`` sites or more stays once, where it first
-    occurs.  Line breaks and all other lines stay as they are.  Rows without an
-    id or text pass through with 0; repeated rows of one id are treated alike.
+    occurs; lines of fewer than ``min_words`` words must be on SHORT_FACTOR times
+    as many sites.  Line breaks and all other lines stay as they are.  Rows without
+    an id or text pass through with 0; repeated rows of one id are treated alike.
     """
     lines = materialize(document_lines(docs, min_words, doc_id, text, site))
     # Written first, so that the join below can split a line that occurs everywhere.

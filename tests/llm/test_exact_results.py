@@ -121,6 +121,14 @@ def test_spread_near_the_threshold_is_exact(make_docs):
     assert sorted(r["first_id"] for r in found.collect()) == [500, 600, 6000]
 
 
+def test_short_and_unspaced_lines_are_counted(make_docs):
+    # Made-up notices; the third is short and on too few sites to tell it from a chance repeat.
+    notices = {"All rights reserved.": 20, "版权所有，未经许可不得转载本站内容": 5, "Read on.": 19}
+    rows = [(100 * n + i, f"{line}\ntext {n} {i}", "en", f"s{i}") for n, (line, sites) in enumerate(notices.items()) for i in range(sites)]
+    removed = Counter(r["doc_id"] // 100 for r in boilerplate.remove_boilerplate(make_docs(rows)).collect() if r["lines_removed"])
+    assert removed == {0: 19, 1: 4}
+
+
 def test_mix_stays_within_one_block_of_its_targets(spark, make_docs):
     weights = {"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.5, "e": 0.01}
     table = spark.createDataFrame(list(weights.items()), "source string, weight double")
