@@ -33,8 +33,11 @@ def document_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "d
     Lines of fewer than ``min_words`` words are short.  Rows without an id or text
     have no lines; documents without a site share one.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-                       F.col(text).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
+    # Sketches ignore empty strings; with "=" before every name, "-" is no site's.
+    name = F.col(site).cast("string")
+    named = F.when(name != "", F.concat(F.lit("="), name)).otherwise("-")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), named.alias("site"), F.col(text).alias("text"))
+    rows = rows.where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = rows.select("doc_id", "site", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     short = ~F.col("line").rlike(rf"^\s*+(?:{WORD}\s*+){{{min_words}}}")
     return lines.where(F.col("line").rlike(r"\S")).select(

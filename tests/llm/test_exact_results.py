@@ -121,6 +121,14 @@ def test_spread_near_the_threshold_is_exact(make_docs):
     assert sorted(r["first_id"] for r in found.collect()) == [500, 600, 6000]
 
 
+def test_documents_without_a_site_count_as_one(make_docs):
+    line = "a line that is on four named sites and one unnamed"
+    rows = [(i, line, "en", site) for i, site in enumerate(["a", "b", "c", "d", None, None, ""])]
+    rows += [(10 + i, f"{line} less", "en", site) for i, site in enumerate(["a", "b", "c", None, ""])]
+    found = boilerplate.widespread(boilerplate.document_lines(make_docs(rows))).collect()
+    assert [(r["first_id"], r["sites"]) for r in found] == [(0, 5)]
+
+
 def test_short_and_unspaced_lines_are_counted(make_docs):
     # Made-up notices; the third is short and on too few sites to tell it from a chance repeat.
     notices = {"All rights reserved.": 20, "版权所有，未经许可不得转载本站内容": 5, "Read on.": 19}
