@@ -28,24 +28,26 @@ NEAR_ERRORS = 6
 
 def document_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id",
                    text: str = "text", site: str = "source") -> DataFrame:
-    """(hash, doc_id, site, at, short): the trimmed lines that are not blank, with their positions.
+    """(hash, doc_id, version, site, at, short): the trimmed lines that are not blank, with their positions.
 
-    Lines of fewer than ``min_words`` words are short.  Rows without an id or text
-    have no lines; documents without a site share one.
+    ``version`` is a hash of the text and tells texts with one id apart.  Lines of
+    fewer than ``min_words`` words are short.  Rows without an id or text have no
+    lines; documents without a site share one.
     """
     # Sketches ignore empty strings; with "=" before every name, "-" is no site's.
     name = F.col(site).cast("string")
     named = F.when(name != "", F.concat(F.lit("="), name)).otherwise("-")
     rows = docs.select(F.col(doc_id).alias("doc_id"), named.alias("site"), F.col(text).alias("text"))
     rows = rows.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    lines = rows.select("doc_id", "site", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = rows.select("doc_id", F.xxhash64("text").alias("version"), "site",
+                        F.posexplode(F.split("text", "\n")).alias("at", "line"))
     short = ~F.col("line").rlike(rf"^\s*+(?:{WORD}\s*+){{{min_words}}}")
     return lines.where(F.col("line").rlike(r"\S")).select(
-        F.xxhash64(F.trim("line")).alias("hash"), "doc_id", "site", "at", short.alias("short"))
+        F.xxhash64(F.trim("line")).alias("hash"), "doc_id", "version", "site", "at", short.alias("short"))
 
 
 def widespread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """(hash, sites, first_id, first_at): lines on at least min_sites sites and where they first occur.
+    """(hash, sites, first_id, first_version, first_at): lines on at least min_sites sites and where they first occur.
 
     Short lines must be on SHORT_FACTOR times as many.  ``sites`` is exact near the
     threshold and an estimate above it.  The first occurrence has the smallest
@@ -54,11 +56,11 @@ def widespread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     error = NEAR_ERRORS * 1.04 / 2 ** (SKETCH_BITS / 2)
     spread = lines.groupBy("hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
-        F.min(F.struct("doc_id", "at")).alias("first"),
+        F.min(F.struct("doc_id", "version", "at")).alias("first"),
         F.when(F.max("short"), min_sites * SHORT_FACTOR).otherwise(min_sites).alias("least"),
     ).where(F.col("sites") >= F.col("least") * (1 - error))
     spread = materialize(spread.select("hash", "sites", "least", F.col("first.doc_id").alias("first_id"),
-                                       F.col("first.at").alias("first_at")))
+                                       F.col("first.version").alias("first_version"), F.col("first.at").alias("first_at")))
     near = spread.where(F.col("sites") <= F.col("least") * (1 + error)).select("hash")
     # Distinct before the join: a line that occurs everywhere then has one row for each site.
     exact = (lines.select("hash", "site").distinct().join(near, "hash", "left_semi")
@@ -74,29 +76,30 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
     Each line found on ``min_sites`` sites or more stays once, where it first
     occurs; lines of fewer than ``min_words`` words must be on SHORT_FACTOR times
     as many sites.  Line breaks and all other lines stay as they are.  Rows without
-    an id or text pass through with 0; repeated rows of one id are treated alike.
+    an id or text pass through with 0; rows with the same id and text are treated alike.
     """
     lines = materialize(document_lines(docs, min_words, doc_id, text, site))
     # Written first, so that the join below can split a line that occurs everywhere.
     spread = materialize(widespread(lines, min_sites))
     repeated = (
         lines.join(spread, "hash")
-        .where(~((F.col("doc_id") == F.col("first_id")) & (F.col("at") == F.col("first_at"))))
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("_at"))
+        .where(~((F.col("doc_id") == F.col("first_id")) & (F.col("version") == F.col("first_version"))
+                 & (F.col("at") == F.col("first_at"))))
+        .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("_at"))
     )
     # What stays of a text are the runs of lines between removed ones.
     whole = F.array(F.struct(F.lit(-1).alias("after")))
     cuts = repeated.select(
-        F.col("doc_id").alias("_id"), F.size("_at").alias("_removed"),
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.size("_at").alias("_removed"),
         F.concat(whole, F.transform("_at", lambda at: F.struct(at.alias("after")))).alias("_runs"),
         F.concat("_at", F.array(F.lit(2**31 - 1))).alias("_ends"))
-    cuts = cuts.select("_id", "_removed", F.zip_with("_runs", "_ends", lambda run, end: F.struct(
+    cuts = cuts.select("_id", "_version", "_removed", F.zip_with("_runs", "_ends", lambda run, end: F.struct(
         (run["after"] + 2).alias("start"),
         (end - F.greatest(run["after"], F.lit(0)) - F.when(run["after"] < 0, 0).otherwise(1)).alias("length"),
     )).alias("_runs"))
     kept = F.transform(F.array(F.split(F.col(text), "\n")), lambda every: F.array_join(F.flatten(
         F.transform("_runs", lambda run: F.slice(every, run["start"], run["length"]))), "\n"))[0]
-    joined = docs.join(cuts, F.col(doc_id) == F.col("_id"), "left")
+    joined = docs.join(cuts, (F.col(doc_id) == F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_version")), "left")
     columns = [F.when(F.col("_removed").isNull(), F.col(text)).otherwise(kept).alias(text) if c == text else F.col(c)
                for c in docs.columns if c != "lines_removed"]
     return joined.select(*columns, F.coalesce("_removed", F.lit(0)).alias("lines_removed"))

@@ -157,10 +157,11 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows without a doc_id cannot be told apart and all stay; of rows that share
-    a doc_id one stays.
+    Rows without a doc_id cannot be told apart and all stay.  Different texts that
+    share a doc_id are different documents.
     """
-    ids = docs.where(F.col("doc_id").isNotNull())
-    firsts = near_duplicates(ids, shingle_words, max_bits).select(F.col("component_id").alias("doc_id")).distinct()
-    kept = ids.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ids = docs.where(F.col("doc_id").isNotNull()).withColumn("_version", F.xxhash64("text"))
+    keyed = ids.select(F.struct("doc_id", "_version").alias("key"), "text")
+    firsts = near_duplicates(keyed, shingle_words, max_bits, doc_id="key").select("component_id.*").distinct()
+    kept = ids.join(firsts, ["doc_id", "_version"], "left_semi").dropDuplicates(["doc_id", "_version"])
     return kept.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))

@@ -129,6 +129,16 @@ def test_documents_without_a_site_count_as_one(make_docs):
     assert [(r["first_id"], r["sites"]) for r in found] == [(0, 5)]
 
 
+def test_different_texts_with_one_id_stay_apart(make_docs):
+    common = "all rights reserved by the owner"
+    texts = [f"{common}\nfirst text of its own words", f"second text has quite other words\n{common}"]
+    docs = make_docs([(i, f"{common}\n{i}", "en", f"s{i}") for i in range(5)] + [(9, t, "en", "a") for t in texts])
+    cleaned = [r["text"] for r in boilerplate.remove_boilerplate(docs).where("doc_id = 9").collect()]
+    assert sorted(cleaned) == ["first text of its own words", "second text has quite other words"]
+    kept = simhash.keep_one_of_each(docs.where("doc_id = 9").union(docs.where("doc_id = 9")))
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+
+
 def test_short_and_unspaced_lines_are_counted(make_docs):
     # Made-up notices; the third is short and on too few sites to tell it from a chance repeat.
     notices = {"All rights reserved.": 20, "版权所有，未经许可不得转载本站内容": 5, "Read on.": 19}
