@@ -127,17 +127,21 @@ class LanguageModel:
 
 def train_on(docs: DataFrame, rows: int = TRAINING_ROWS, text: str = "text", lang: str = "lang",
              doc_id: str = "doc_id") -> LanguageModel:
-    """Prototypes from about ``rows`` documents with a language, chosen by the hash of their id.
+    """Prototypes from at most about ``rows`` documents with a language, chosen by the hash of their id.
 
-    Each text counts alike, whatever its length.  Tasks bundle their own texts,
-    and only one vector per task and language is shuffled.
+    Every language may have the same number, so that rare ones are learnt too.
+    Each text counts alike, whatever its length.  Tasks bundle their own texts, and
+    only one vector per task and language is shuffled.
     """
     ship_package(docs.sparkSession)
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    named = named.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, rows / max(named.count(), 1))
-    sample = named.where((F.crc32(F.concat(F.lit("sample"), F.col("doc_id").cast("string"))) <= share * 2**32)
-                         & (F.length("text") <= TRAINING_CHARS))
+    named = named.where("lang IS NOT NULL AND doc_id IS NOT NULL").where(F.length("text") <= TRAINING_CHARS)
+    # One row for each language, like the model.
+    counts = named.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    shares = docs.sparkSession.createDataFrame(
+        [(r.lang, min(1.0, rows / len(counts) / r.n)) for r in counts], "lang string, share double")
+    sample = named.join(F.broadcast(shares), "lang").where(
+        F.crc32(F.concat(F.lit("sample"), F.col("doc_id").cast("string"))) <= F.col("share") * 2**32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

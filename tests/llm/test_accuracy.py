@@ -25,6 +25,13 @@ def test_languages(spark, tables_dir):
     assert (rows.lang == rows.lang_pred).mean() > 0.97 and rows.score.between(0, 1).all()
 
 
+def test_a_rare_language_is_learnt(make_docs):
+    rows = [(i, f"the cat and the dog {i}", "en", "a") for i in range(3000)]
+    rows += [(3000 + i, f"kissa ja koira {i}", "fi", "a") for i in range(5)]
+    model = language.train_on(make_docs(rows), rows=20)
+    assert model.languages == ["en", "fi"] and model.predict(["koira ja kissa"])[0] == ["fi"]
+
+
 def test_quality(spark, large_dir):
     rows = _held_out(spark, quality.quality_scores(spark, large_dir), large_dir, "quality")
     assert (rows.predicted == rows.truth).mean() > 0.93
