@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemsift.llm.texts import byte_list, read_table, slices
-from chemsift.runtime import join_sized, materialize, scratch_path, ship_package
+from chemsift.llm.texts import byte_list, read_table, slices, written
+from chemsift.runtime import join_sized, ship_package
 
 # Strings of so many bytes are removed if they repeat.
 LENGTH = 200
@@ -32,6 +32,8 @@ LENGTH = 200
 STARTS = 128
 # An anchor found more often is crowded: its strings are sorted one by one, so that equal ones merge early.
 CROWD = 10_000
+# Of up to so many different texts around an anchor, each two are compared.
+PAIRS_UP_TO = 300
 # Suffixes in a sorted run, suffixes in a range of anchors, and anchors that are sent whole to every task.
 RUN_SUFFIXES = 60_000
 RANGE_SUFFIXES = 30_000
@@ -85,7 +87,7 @@ def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 
 
 def write_run(entries: list[tuple[bytes, bytes, list[tuple[int, int]]]]) -> bytes:
-    """A sorted run of (suffix, bytes before it, places), front-coded and compressed."""
+    """A sorted run of (suffix, bytes before it in reverse, places), front-coded and compressed."""
     shared, last = [], b""
     for suffix, _, _ in entries:
         shared.append(shared_prefix(last, suffix))
@@ -142,36 +144,68 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, tuple]]]) -> Iterator[tuple
             node //= 2
 
 
-def repeated_spans(group: list[tuple[bytes, tuple]], length: int) -> Iterator[tuple[int, int, int]]:
+def repeated_spans(group: list[tuple[int, bytes, tuple]], length: int) -> Iterator[tuple[int, int, int]]:
     """(document, start, end) of the strings around one anchor that occur at least twice.
 
-    ``group`` has the suffixes at the anchor, each with the bytes before it and its places.
+    ``group`` has the suffixes at the anchor in order, each with what it shares with
+    the one before it, the bytes before it (last one first) and its places.
     """
-    texts = Counter()
-    for suffix, (before, docs, _) in group:
-        texts[before, suffix] += len(docs)
-    if len(texts) == 1 and texts.total() == 1:
+    times: list[int] = []
+    texts: list[tuple[int, bytes, bytes]] = []
+    number: dict[tuple[bytes, bytes], int] = {}
+    least = 0
+    for i, (shared, suffix, (before, docs, _)) in enumerate(group):
+        least = shared if not i else min(least, shared)
+        own = number.setdefault((before, suffix), len(texts))
+        if own == len(texts):
+            texts.append((least, before, suffix))
+            times.append(0)
+            least = len(suffix)
+        times[own] += len(docs)
+    if times == [1]:
         return
-    found: dict[tuple[bytes, bytes], list[tuple[int, int]]] = {
-        text: [(-len(text[0]), len(text[1]))] if n > 1 and len(text[0]) + len(text[1]) >= length else [] for text, n in texts.items()}
-    if any(not spans for spans in found.values()) and len(texts) > 1:
-        single = [text for text, n in texts.items() if n == 1]
-        for back in range(STARTS):
-            # The strings that start so many bytes before the anchor.
-            strings = {text: text[0][len(text[0]) - back:] + text[1][:length - back] for text in texts
-                       if len(text[0]) >= back and len(text[1]) >= length - back}
-            times = Counter(strings.values())
-            for text in single:
-                if times[strings.get(text)] > 1:
-                    spans = found[text]
-                    if spans and spans[-1][0] == 1 - back:
-                        spans[-1] = -back, spans[-1][1]
-                    else:
-                        spans.append((-back, length - back))
-    for suffix, (before, docs, positions) in group:
-        for doc, at in zip(docs, positions):
-            for start, end in found[before, suffix]:
-                yield doc, at + start, at + end
+    whole = [n > 1 and len(before) + len(suffix) >= length for n, (_, before, suffix) in zip(times, texts)]
+    if all(whole):
+        matches = [(len(before), len(suffix)) for _, before, suffix in texts]
+    else:
+        matches = (match_pairs if len(texts) <= PAIRS_UP_TO else match_starts)(texts, length)
+    for _, suffix, (before, docs, positions) in group:
+        own = number[before, suffix]
+        back, after = (len(before), len(suffix)) if whole[own] else matches[own]
+        if after:
+            for doc, at in zip(docs, positions):
+                yield doc, at - back, at + after
+
+
+def match_pairs(texts: list[tuple[int, bytes, bytes]], length: int) -> list[tuple[int, int]]:
+    """How far the repeated strings around the anchor reach back and on in each text, from what each two share.
+
+    All of these strings hold the anchor, so together they leave no gap.
+    """
+    n = np.array([len(before) for _, before, _ in texts])
+    before = np.frombuffer(b"".join(b.ljust(STARTS, b"\0") for _, b, _ in texts), np.uint8).reshape(-1, STARTS)
+    differ = before[:, None] != before[None]
+    back = np.where(differ.any(axis=2), differ.argmax(axis=2), STARTS)
+    back = np.minimum(back, np.minimum(n[:, None], n[None]))
+    # Two suffixes share the least that any two neighbours between them share.
+    later = np.triu(np.ones_like(back, bool), 1)
+    after = np.minimum.accumulate(np.where(later, np.array([shared for shared, _, _ in texts]), length), axis=1) * later
+    after += after.T
+    long_enough = (back + after >= length) & (later | later.T)
+    return list(zip((back * long_enough).max(axis=1).tolist(), (after * long_enough).max(axis=1).tolist()))
+
+
+def match_starts(texts: list[tuple[int, bytes, bytes]], length: int) -> list[tuple[int, int]]:
+    """The same for many texts, by counting the strings that start at each distance from the anchor."""
+    whole = [(len(before), before[::-1] + suffix) for _, before, suffix in texts]
+    reach = [(0, 0)] * len(texts)
+    for back in range(STARTS):
+        strings = [text[n - back:n - back + length] if back <= n else b"" for n, text in whole]
+        times = Counter(strings)
+        for i, string in enumerate(strings):
+            if times[string] > 1 and len(string) == length:
+                reach[i] = back, reach[i][1] or length - back
+    return reach
 
 
 def _text_anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -203,7 +237,7 @@ def _sorted_runs(marked: DataFrame, length: int, ranges: int) -> DataFrame:
                         starts.update(range(max(at - STARTS + 1, 0), min(at, len(data) - length) + 1))
                         continue
                     part = crc32(data[at:at + size]) % ranges
-                    entries[False, part, data[at:at + length], data[max(at - STARTS + 1, 0):at]].append((doc, at))
+                    entries[False, part, data[at:at + length], data[max(at - STARTS + 1, 0):at][::-1]].append((doc, at))
                     if len(entries) >= RUN_SUFFIXES:
                         yield from flush(entries, number)
                 for at in starts:
@@ -232,12 +266,12 @@ def _merged_spans(runs: DataFrame, length: int) -> DataFrame:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         spans: list[tuple[int, int, int]] = []
         for (crowded, _), own in groupby(rows, key=lambda r: r[:2]):
-            group: list[tuple[bytes, tuple]] = []
+            group: list[tuple[int, bytes, tuple]] = []
             for shared, suffix, value in merge_runs([read_run(packed) for *_, packed in own]):
                 if group and shared < (length if crowded else size):
                     spans += repeated_spans(group, length)
                     group = []
-                group.append((suffix, value))
+                group.append((shared, suffix, value))
                 if len(spans) > 100_000:
                     yield _spans(spans)
                     spans = []
@@ -267,17 +301,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     ship_package(spark)
     key = F.xxhash64(F.col(doc_id).cast("string"), F.col(text))
     texts = docs.select(key.alias("doc"), F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    path = scratch_path(spark, "anchors")
-    _text_anchors(texts.select("doc", "text"), length).write.parquet(path)
-    found = spark.read.parquet(path)
-    repeated = materialize(found.groupBy("anchor").count().where("count > 1").select(
-        "anchor", (F.col("count") > CROWD).alias("crowded")))
-    places = join_sized(found, repeated, "anchor", limit=BROADCAST_ANCHORS).groupBy("doc").agg(
-        F.collect_set(F.struct("at", "crowded")).alias("places"))
-    places = materialize(places)
+    found = written(_text_anchors(texts.select("doc", "text"), length), "anchors")
+    repeated = written(found.groupBy("anchor").count().where("count > 1").select(
+        "anchor", (F.col("count") > CROWD).alias("crowded")), "repeated-anchors")
+    places = written(join_sized(found, repeated, "anchor", limit=BROADCAST_ANCHORS).groupBy("doc").agg(
+        F.collect_set(F.struct("at", "crowded")).alias("places")), "anchor-places")
     ranges = places.agg(F.sum(F.size("places"))).first()[0] or 0
     runs = _sorted_runs(texts.select("doc", "text").join(places, "doc"), length, ranges // RANGE_SUFFIXES + 1)
-    spans = _merged_spans(runs, length).groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = written(_merged_spans(runs, length).groupBy("doc").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "repeated-spans")
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,7 +331,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
                 names=["doc_id", "n_bytes", "spans", "kept"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.join(materialize(spans), "doc", "left").select("doc_id", "text", "spans").mapInArrow(
+    return texts.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemsift.runtime import ship_package
+from chemsift.runtime import scratch_path, ship_package
 
 # Bytes of text that a Python worker handles at once.
 SLICE_BYTES = 4 << 20
@@ -20,6 +20,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The frame as a table in the shared scratch folder; the shuffle files behind it are freed at once."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    free = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(free, "false")
+    spark.conf.set(free, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(free, before)
+    return spark.read.parquet(path)
+
+
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     """True for rows of one fold: crc32 of the id as text, modulo ``folds``; null ids are in none."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))

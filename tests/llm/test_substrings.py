@@ -40,6 +40,14 @@ def test_merged_runs_are_sorted_and_know_what_they_share(runs):
         assert shared == substrings.shared_prefix(a, b)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.text("ab", max_size=9), st.text("ab", max_size=5).map("aba".__add__)), min_size=1, unique=True, max_size=12))
+def test_both_ways_to_match_texts_agree(texts):
+    order = sorted((after.encode(), before.encode()) for before, after in texts)
+    known = [(substrings.shared_prefix(a[0], b[0]), b[1], b[0]) for a, b in zip([(b"", b"")] + order, order)]
+    assert substrings.match_pairs(known, 8) == substrings.match_starts(known, 8)
+
+
 @pytest.mark.parametrize("crowd", [10_000, 3])
 def test_removal_equals_a_plain_count(make_docs, monkeypatch, crowd):
     monkeypatch.setattr(substrings, "CROWD", crowd)
