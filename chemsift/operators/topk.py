@@ -101,6 +101,11 @@ def _pair_scores(rows: np.ndarray, queries: np.ndarray, metric: str, scratch: di
     return acc
 
 
+def common_bits(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many bits each row shares with each of the others."""
+    return _pair_scores(rows, others, TANIMOTO, {})
+
+
 def _rank_keys(scores: np.ndarray, row_n_on: np.ndarray, q_n_on: np.ndarray,
                pos: np.ndarray, metric: str) -> np.ndarray:
     """Larger is better: exact ratio (or fewer differing bits) first, then smaller db_index.

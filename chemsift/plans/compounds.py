@@ -13,6 +13,7 @@ from chemsift import runtime, settings
 from chemsift.functions import bits
 from chemsift.operators import featurizers
 from chemsift.operators import fingerprints as fps
+from chemsift.operators.clusters import cluster
 from chemsift.operators.index import assign_shards as _assign_shards
 from chemsift.operators.index import shard_stats
 from chemsift.operators.lsh import with_codes
@@ -157,6 +158,11 @@ def similarity_join(spark: SparkSession, tables_dir: str, threshold: float = 0.8
     return _similarity_join(_store(spark, tables_dir), threshold)
 
 
+def cluster_catalog(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Every compound's cluster of similar ones, named by the compound at its centre."""
+    return cluster(_store(spark, tables_dir), threshold)
+
+
 def validate_requests(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
     """A status for every search request; rejected ones are also written to their own table."""
     status = runtime.materialize(
