@@ -158,6 +158,12 @@ def similarity_join(spark: SparkSession, tables_dir: str, threshold: float = 0.8
     return _similarity_join(_store(spark, tables_dir), threshold)
 
 
+def fingerprint_parity(spark: SparkSession, tables_dir: str,
+                       featurizer: featurizers.NamedFeaturizer = featurizers.TOKEN_RUNS) -> DataFrame:
+    """Where a featurizer's bits differ from those that a chemistry toolkit exported for the same SMILES."""
+    return featurizers.parity(read_table(spark, tables_dir, "toolkit_fingerprints"), featurizer)
+
+
 def cluster_catalog(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Every compound's cluster of similar ones, named by the compound at its centre."""
     return cluster(_store(spark, tables_dir), threshold)
