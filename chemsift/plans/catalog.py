@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chemsift.operators import catalog as C
 from chemsift.operators import smiles_text
 from chemsift.operators.arrivals import classify
+from chemsift.operators.properties import with_properties
 from chemsift.sources import files
 from chemsift.sources.files import read_table
 
@@ -69,6 +70,12 @@ def smiles_syntax_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     read_table(spark, tables_dir, "element_valences"))
 
 
+def listing_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing with its heavy atoms and weight from the SMILES, beside the vendor's values."""
+    return with_properties(read_table(spark, tables_dir, "catalog_listing"),
+                           read_table(spark, tables_dir, "element_valences"))
+
+
 def arrivals_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every arrived row with its load outcome against the stored table."""
     return classify(read_table(spark, tables_dir, "catalog_arrivals"),
