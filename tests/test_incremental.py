@@ -128,3 +128,19 @@ def test_an_append_can_skip_problem_rows(spark, scratch):
     new = spark.createDataFrame([(1, "b"), (2, "c"), (3, "d"), (3, "e"), (None, "f")], schema)
     write_compounds(new, scratch + "/t", "append", skip_problems=True)
     assert sorted(map(tuple, spark.read.parquet(scratch + "/t").collect())) == [(1, "a"), (2, "c")]
+
+
+def test_each_reject_is_reported_once(spark, scratch):
+    store = _store(spark, 29)  # the last row, 84, has no fingerprint
+    path, rejects = scratch + "/index", scratch + "/rejects"
+    reported = lambda: sorted(r["db_index"] for r in spark.read.parquet(rejects).collect())
+    for _ in range(3):
+        extend_index(spark, store, path, shard_size=4, rejects_path=rejects)
+    assert reported() == [0, 21, 42, 63, 84]
+    more = store.union(spark.createDataFrame([(90, "Zn", "C", None), (93, "Zm", "C", _fp({3}))], store.schema))
+    # A run that was stopped after its report has written nothing else yet.
+    more.where("db_index = 90").selectExpr("db_index", "'missing' AS status", "CAST(NULL AS INT) AS n_bytes").write.mode("append").parquet(rejects)
+    assert extend_index(spark, more, path, shard_size=4, rejects_path=rejects) == 1
+    assert reported() == [0, 21, 42, 63, 84, 90]
+    full = build_index_at(spark, more, scratch + "/full", shard_size=4).toPandas()
+    assert _entries(open_index(spark, more, path, shard_size=4).toPandas()) == _entries(full)

@@ -61,3 +61,14 @@ def test_a_copied_head_keeps_microseconds(spark, scratch):
         .coalesce(1).write.parquet(scratch + "/listing")
     catalog.head_subset(spark, spark.read.parquet(scratch + "/listing"), scratch + "/head", 1).collect()
     assert "2025-01-01 09:51:51.764672" in "".join(r[0] for r in spark.read.text(scratch + "/head").collect())
+
+
+def test_saved_scores_are_checked_against_both_smiles(spark, tables):
+    t = dt.datetime(2025, 1, 1)
+    # Made-up saved hits: right, wrong and missing scores, an invalid hit and a request without a usable query.
+    hits = [(3, 1, "a", "CCO", 1.0, t), (3, 2, "b", "OCC", 0.5, t), (3, 3, "c", "[Na+]", 0.0, t), (3, 4, "d", "C(", 0.3, t),
+            (3, 5, "e", "CCO", None, t), (3, 1, "a", "CCO", 1.0, t), (6, 1, "f", "CCO", 1.0, t)]
+    spark.createDataFrame(hits, "request_id long, rank int, hit_id string, hit_smiles string, score double, saved_at timestamp") \
+        .write.parquet(tables + "/reported_hits.parquet")
+    found = {r["hit_id"]: (r["new_rank"], r["recomputed"], r["match"]) for r in molecules.verify_results(spark, tables).collect()}
+    assert found == {"a": (1, 1.0, True), "b": (2, 1.0, False), "e": (3, 1.0, None), "c": (4, 0.0, True), "d": (5, None, None), "f": (1, None, None)}
