@@ -43,7 +43,7 @@ def document_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "d
                         F.posexplode(F.split("text", "\n")).alias("at", "line"))
     short = ~F.col("line").rlike(rf"^\s*+(?:{WORD}\s*+){{{min_words}}}")
     return lines.where(F.col("line").rlike(r"\S")).select(
-        F.xxhash64(F.trim("line")).alias("hash"), "doc_id", "version", "site", "at", short.alias("short"))
+        F.xxhash64(F.btrim("line", F.lit(" \t\r"))).alias("hash"), "doc_id", "version", "site", "at", short.alias("short"))
 
 
 def widespread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -69,15 +69,8 @@ def widespread(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
             .where(F.col("sites") >= F.col("least")).drop("exact", "least"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS,
-                       doc_id: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
-    """The documents with a new column ``lines_removed`` and without repeated widespread lines.
-
-    Each line found on ``min_sites`` sites or more stays once, where it first
-    occurs; lines of fewer than ``min_words`` words must be on SHORT_FACTOR times
-    as many sites.  Line breaks and all other lines stay as they are.  Rows without
-    an id or text pass through with 0; rows with the same id and text are treated alike.
-    """
+def _cleaned(docs: DataFrame, min_sites: int, min_words: int, doc_id: str, text: str, site: str) -> DataFrame:
+    """row, rest and removed: each document, what stays of its text and how many lines go."""
     lines = materialize(document_lines(docs, min_words, doc_id, text, site))
     # Written first, so that the join below can split a line that occurs everywhere.
     spread = materialize(widespread(lines, min_sites))
@@ -97,12 +90,27 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
         (run["after"] + 2).alias("start"),
         (end - F.greatest(run["after"], F.lit(0)) - F.when(run["after"] < 0, 0).otherwise(1)).alias("length"),
     )).alias("_runs"))
-    kept = F.transform(F.array(F.split(F.col(text), "\n")), lambda every: F.array_join(F.flatten(
+    kept = F.transform(F.array(F.split("whole", "\n")), lambda every: F.array_join(F.flatten(
         F.transform("_runs", lambda run: F.slice(every, run["start"], run["length"]))), "\n"))[0]
-    joined = docs.join(cuts, (F.col(doc_id) == F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_version")), "left")
-    columns = [F.when(F.col("_removed").isNull(), F.col(text)).otherwise(kept).alias(text) if c == text else F.col(c)
+    # The documents travel as one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("whole"))
+    joined = rows.join(cuts, (F.col("id") == F.col("_id")) & (F.xxhash64("whole") == F.col("_version")), "left")
+    return joined.select("row", F.when(F.col("_removed").isNull(), F.col("whole")).otherwise(kept).alias("rest"),
+                         F.coalesce("_removed", F.lit(0)).alias("removed"))
+
+
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS,
+                       doc_id: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
+    """The documents without repeated widespread lines and with a column ``lines_removed``, which replaces one of that name.
+
+    Each line found on ``min_sites`` sites or more stays once, where it first
+    occurs; lines of fewer than ``min_words`` words must be on SHORT_FACTOR times
+    as many sites.  Line breaks and all other lines stay as they are.  Rows without
+    an id or text pass through with 0; rows with the same id and text are treated alike.
+    """
+    columns = [F.col("rest").alias(text) if c == text else F.col("row").getField(c).alias(c)
                for c in docs.columns if c != "lines_removed"]
-    return joined.select(*columns, F.coalesce("_removed", F.lit(0)).alias("lines_removed"))
+    return _cleaned(docs, min_sites, min_words, doc_id, text, site).select(*columns, F.col("removed").alias("lines_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +121,8 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:
     """The documents without repeated widespread lines, and without those that held nothing else."""
-    cleaned = remove_boilerplate(docs).where("lines_removed = 0 OR trim(text) != ''")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text").cast("long"))
-                                     .otherwise(F.col("n_chars")))
-    return cleaned.select(docs.columns)
+    cleaned = _cleaned(docs, MIN_SITES, MIN_WORDS, "doc_id", "text", "source").where("removed = 0 OR trim(rest) != ''")
+    length = F.when(F.col("removed") > 0, F.length("rest").cast("long")).otherwise(F.col("row").getField("n_chars")) \
+        if "n_chars" in docs.columns else None
+    changed = {"text": F.col("rest"), "n_chars": length}
+    return cleaned.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

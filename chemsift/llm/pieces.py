@@ -86,6 +86,7 @@ class PieceCodec:
             self.automaton.add_word(piece, piece)
             self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in known), None)
         self.automaton.make_automaton()
+        self.reach = max(map(len, reachable), default=0)
 
         # Merging never joins two characters that stand side by side in no piece, so text may be
         # cut there: before spaces, around line breaks and around punctuation.
@@ -117,11 +118,11 @@ class PieceCodec:
 
     def _span(self, text: str) -> list[str]:
         """Pieces of a text whose characters are all in the vocabulary."""
-        longest, fits, size = self.automaton.iter_long, self.fits, len(text)
+        longest, fits, size, reach = self.automaton.iter_long, self.fits, len(text), self.reach
         dead = bytearray(size // 8 + 1)
         found: list[str] = []
         last, at = "", 0
-        piece = next(longest(text))[1]
+        piece = next(longest(text[:reach]))[1]
         while True:
             while piece:
                 end = at + len(piece)
@@ -133,7 +134,7 @@ class PieceCodec:
                 if end == size:
                     return found
                 last, at = piece, end
-                piece = next(longest(text, at))[1]
+                piece = next(longest(text[at:at + reach]))[1]
             else:
                 dead[at >> 3] |= 1 << (at & 7)
                 piece = self.shorter[found.pop()]

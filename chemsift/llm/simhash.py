@@ -160,8 +160,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     Rows without a doc_id cannot be told apart and all stay.  Different texts that
     share a doc_id are different documents.
     """
-    ids = docs.where(F.col("doc_id").isNotNull()).withColumn("_version", F.xxhash64("text"))
-    keyed = ids.select(F.struct("doc_id", "_version").alias("key"), "text")
+    ids = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), F.struct(*docs.columns).alias("row"))
+    keyed = ids.select(F.struct("id", "version").alias("key"), "row.text")
     firsts = near_duplicates(keyed, shingle_words, max_bits, doc_id="key").select("component_id.*").distinct()
-    kept = ids.join(firsts, ["doc_id", "_version"], "left_semi").dropDuplicates(["doc_id", "_version"])
-    return kept.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    kept = ids.join(firsts, ["id", "version"], "left_semi").dropDuplicates(["id", "version"])
+    return kept.select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))
