@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import sentencepiece
 import xxhash
 from hypothesis import given, settings
@@ -147,20 +148,41 @@ def test_short_and_unspaced_lines_are_counted(make_docs):
     assert removed == {0: 19, 1: 4}
 
 
-def test_mix_stays_within_one_block_of_its_targets(spark, make_docs):
-    weights = {"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.5, "e": 0.01}
+@pytest.mark.parametrize("weights", [
+    {"a": 9.0, "b": 1.0}, {"a": 1.0, "b": 1.0, "c": 1.0}, {"a": 19.0} | {f"s{i}": 1.0 for i in range(19)},
+    {"a": 5.0, "b": 3.0, "c": 1.0, "d": 0.5, "e": 0.01}, {"a": 2**0.5, "b": 3**0.5, "c": 0.1, "d": 1e-9}])
+def test_schedule_stays_within_one_block_of_the_given_weights(spark, weights):
     table = spark.createDataFrame(list(weights.items()), "source string, weight double")
-    plan = {r["source"]: r for r in mixing.schedule(table).collect()}
-    turns = {slot: s for s, r in plan.items() for slot in r["slots"]}
-    taken = Counter()
-    for slot in range(1000):
-        taken[turns[slot]] += 1
-        assert all(abs(taken[s] - (slot + 1) * plan[s]["quota"] / 1000) < 1 for s in weights)
+    plan = {r["source"]: r for r in mixing.schedule(table, 1000, 200).collect()}
+    block = 1000 * mixing.PARTS
+    turns = {}
+    for source, row in plan.items():
+        starts = [t for turns_of_block in row["turns"] for t in turns_of_block]
+        assert len(row["turns"]) == row["blocks"]
+        for turn, end in zip(starts, [t["start"] for t in starts[1:]] + [row["share"]]):
+            turns[turn["slot"]] = source, end - turn["start"]
+    assert sorted(turns) == list(range(next(iter(plan.values()))["slots"]))
+    taken, total = Counter(), 0
+    for slot in range(10 * len(turns)):
+        source, length = turns[slot % len(turns)]
+        assert 0 < length <= block + 1
+        taken[source] += length
+        total += length
+        for s, weight in weights.items():
+            assert abs(taken[s] - total * weight / sum(weights.values())) < block
+
+
+def test_mix_orders_documents_by_the_given_weights(spark, make_docs):
+    table = spark.createDataFrame([("a", 2.0), ("b", 1.0)], "source string, weight double")
     docs = make_docs([(i, "x" * 10, "en", "a" if i % 3 else "b") for i in range(300)] + [(300, "left out", "en", "z")])
     rows = mixing.mix(docs, table, block_chars=20).collect()
     assert len(rows) == 301 and [r["doc_id"] for r in rows if r["slot"] is None] == [300]
     for source, count in (("a", 200), ("b", 100)):
         assert Counter(r["block"] for r in rows if r["source"] == source) == {b: 2 for b in range(count // 2)}
+    taken = Counter()
+    for n, row in enumerate(sorted((r for r in rows if r["slot"] is not None), key=lambda r: (r["slot"], r["place"])), 1):
+        taken[row["source"]] += 1
+        assert abs(taken["a"] - n * 2 / 3) < 2
 
 
 def test_preferences_share_one_prompt(spark):
