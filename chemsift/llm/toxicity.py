@@ -2,8 +2,9 @@
 
 One dictionary is trained on toxic text and one on ordinary text.  Each window of
 a text is compressed with both.  How much more often a pair of lengths occurs in
-toxic training texts than in ordinary ones tells how toxic such a window is, and
-a document's score follows from the mean over all its distinct windows.
+toxic training texts than in ordinary ones tells how toxic such a window is.  A
+text is read in overlapping passages, and its score follows from the most toxic
+one, so ordinary text around an insult does not hide it.
 """
 
 from __future__ import annotations
@@ -24,7 +25,11 @@ from chemsift.llm.texts import in_fold, read_table, text_scorer, training_rows
 # A window is a word, or a part of a very long one.
 WINDOW = re.compile(r"\S{1,24}")
 WORD = re.compile(r"[^\W\d_]{4,24}")
-DICTIONARY_BYTES = 4000
+TOXIC_BYTES = 4000
+# Large, so that few ordinary words are as hard to compress as unknown ones.
+ORDINARY_BYTES = 16_000
+# Windows in a passage; passages overlap by half.
+PASSAGE = 100
 # Blanks around a window, so that no window is too short to be compressed.
 PAD = b" " * 16
 # Longest length that is told apart, of windows and of their compressed forms.
@@ -33,8 +38,8 @@ LONGEST = 64
 CACHED_WINDOWS = 300_000
 # Windows below this log ratio count as ordinary.
 LEAST_RATIO = 2.2
-# A text with a higher mean is as toxic as can be.
-HIGHEST_MEAN = 0.05
+# A passage with a higher mean is as toxic as can be.
+HIGHEST_MEAN = 0.15
 
 TRAINING_ROWS = 3000
 TRAINING_CHARS = 10_000
@@ -72,17 +77,23 @@ class ToxicityModel:
         return tuple(np.minimum(x, LONGEST - 1) for x in found)
 
     def toxic_part(self, text: str) -> float:
-        """Mean log ratio over the distinct windows of a text, ordinary ones counting 0; 0 for an empty text."""
-        windows = set(WINDOW.findall(text.lower()))
-        if not windows:
-            return 0.0
-        new = list(windows.difference(self.known))
+        """The highest mean log ratio over the distinct windows of a passage, ordinary ones counting 0.
+
+        It is 0 for an empty text.
+        """
+        windows = WINDOW.findall(text.lower())
+        distinct = set(windows)
+        new = list(distinct.difference(self.known))
         if new:
             if len(self.known) + len(new) > CACHED_WINDOWS:
                 self.known.clear()
-                new = list(windows)
+                new = list(distinct)
             self.known.update(zip(new, self.ratios[self.lengths(new)].tolist()))
-        return min(sum(map(self.known.__getitem__, windows)) / len(windows), HIGHEST_MEAN)
+        highest = 0.0
+        for start in range(0, max(len(windows) - PASSAGE // 2, min(len(windows), 1)), PASSAGE // 2):
+            passage = set(windows[start:start + PASSAGE])
+            highest = max(highest, sum(map(self.known.__getitem__, passage)) / len(passage))
+        return min(highest, HIGHEST_MEAN)
 
     def score(self, texts: Iterable[str]) -> np.ndarray:
         return logistic(self.weights, np.array([self.toxic_part(t) for t in texts]))
@@ -108,8 +119,8 @@ def train(labelled: list[tuple[int, str]], share: float | None = None) -> Toxici
     if not ordinary or not toxic:
         return ToxicityModel(b"", b"", weights=np.array([np.log((len(by_label[1]) + 0.5) / (len(by_label[0]) + 0.5)), 0.0]))
     common = Counter(w for t in ordinary for w in set(WORD.findall(t.lower())))
-    model = ToxicityModel(_dictionary(characteristic_words(toxic, ordinary)),
-                          _dictionary([w for w, _ in common.most_common(DICTIONARY_BYTES)]))
+    model = ToxicityModel(_dictionary(characteristic_words(toxic, ordinary), TOXIC_BYTES),
+                          _dictionary([w for w, _ in common.most_common(ORDINARY_BYTES)], ORDINARY_BYTES))
     seen = []
     for texts in (toxic, ordinary):
         count = Counter(w for t in texts for w in set(WINDOW.findall(t.lower())))
@@ -123,12 +134,12 @@ def train(labelled: list[tuple[int, str]], share: float | None = None) -> Toxici
     return model
 
 
-def _dictionary(words: list[str]) -> bytes:
+def _dictionary(words: list[str], size: int) -> bytes:
     """A dictionary of the first words, the most useful ones last, where they are cheapest to refer to."""
     content = b""
     for word in words:
         longer = word.encode("utf-8") + b" " + content
-        if len(longer) > DICTIONARY_BYTES:
+        if len(longer) > size:
             break
         content = longer
     return content

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chemsift.llm import language, quality, toxicity
+from chemsift.llm.texts import in_fold
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,14 @@ def test_toxicity(spark, large_dir):
     rows = _held_out(spark, toxicity.toxicity_scores(spark, large_dir), large_dir, "toxic")
     flagged = rows[rows.predicted == 1]
     assert flagged.truth.mean() > 0.95 and len(flagged) > 0.7 * rows.truth.sum()
+
+
+def test_ordinary_text_does_not_hide_toxic_text(spark, large_dir):
+    docs, labels = (spark.read.parquet(f"{large_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.train_on(docs, labels.where(~in_fold("doc_id", 3, 1)))
+    rows = docs.join(labels, "doc_id").where(in_fold("doc_id", 3, 1) & F.col("text").isNotNull()).orderBy("doc_id").toPandas()
+    ordinary = " ".join(rows[(rows.toxic == 0) & (rows.lang == "en")].text).split()
+    toxic = rows[rows.toxic == 1].text
+    flagged = toxic[model.score(toxic) >= toxicity.TOXIC_FROM]
+    longer = [" ".join([*ordinary[1000 * i:1000 * i + 1000], text]) for i, text in enumerate(flagged)]
+    assert len(flagged) > 50 and (model.score(longer) >= toxicity.TOXIC_FROM).mean() > 0.9
