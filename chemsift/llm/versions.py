@@ -2,8 +2,9 @@
 
 A fingerprint is an invertible Bloom lookup table of a text's paragraph digests.
 Subtracting two tables leaves only the digests that differ; peeling then takes
-them out one by one.  If a table is too small for the difference, both texts get
-larger ones until the peeling succeeds.
+them out one by one.  A table has room for an edit of about half the text.  If
+that is too small for the difference, both texts get larger tables until the
+peeling succeeds.
 """
 
 from __future__ import annotations
@@ -22,17 +23,26 @@ from pyspark.sql import functions as F
 from chemsift.llm.texts import read_table, slices, text_list
 from chemsift.runtime import ship_package
 
-# Cells of the table that a fingerprint holds; a digest enters one cell in each third.
-CELLS = 12
+# A digest enters one cell in each third of a table.  A third has this many cells at least, and for
+# each paragraph; its size is a power of two, so that a table can be folded to the size of a smaller one.
+LEAST_THIRD = 8
+CELLS_PER_PARAGRAPH = 1.0
 # Characters of text that a task compares at once.
 CHARS_AT_ONCE = 2 << 20
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 _CHECK = np.uint64(0xD6E8FEB86659FD93)
+_CELL = np.dtype([("count", "u1"), ("key", "<u8")])
+
+
+def checked(hashes: np.ndarray) -> np.ndarray:
+    """The upper 48 bits of each hash, with a check value of them in the lower 16."""
+    high = hashes >> np.uint64(16)
+    return high << np.uint64(16) | (high ^ (high >> np.uint64(29))) * _CHECK >> np.uint64(48)
 
 
 def digests(text: str) -> np.ndarray:
-    """A distinct 64-bit digest for each paragraph; the n-th copy of one has its own.
+    """A distinct digest, 48 bits and their check value, for each paragraph; the n-th copy of one has its own.
 
     A paragraph ends at a line break or, inside a line, at the end of a sentence.
     """
@@ -45,42 +55,59 @@ def digests(text: str) -> np.ndarray:
             if seen[digest]:
                 found[i] = xxhash.xxh3_64_intdigest(digest.to_bytes(8, "little"), seen[digest])
             seen[digest] += 1
-    return np.array(found, np.uint64)
+    return checked(np.array(found, np.uint64))
+
+
+def thirds(paragraphs: np.ndarray) -> np.ndarray:
+    """The size of a third for texts with so many paragraphs."""
+    return 2 ** np.ceil(np.log2(np.maximum(paragraphs * CELLS_PER_PARAGRAPH, LEAST_THIRD))).astype(np.int64)
 
 
 class Tables:
     """Invertible Bloom lookup tables, one for each of many texts, side by side in the same arrays.
 
-    A cell holds the number of its digests and their combination by exclusive or,
-    and the same of a check value.
+    A cell holds the number of its digests and their combination by exclusive or.
     """
 
-    def __init__(self, texts: list[np.ndarray], cells: np.ndarray):
-        self.third = -(-cells // 3)
-        self.start = np.concatenate([[0], np.cumsum(3 * self.third)])
-        self.owner = np.repeat(np.arange(len(texts)), 3 * self.third)
+    def __init__(self, third: np.ndarray):
+        self.third = third
+        self.start = np.concatenate([[0], np.cumsum(3 * third)])
+        self.owner = np.repeat(np.arange(len(third)), 3 * third)
         self.count = np.zeros(self.start[-1], np.int64)
-        self.keys, self.checks = (np.zeros(self.start[-1], np.uint64) for _ in range(2))
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        self.add(np.concatenate([*texts, np.empty(0, np.uint64)]), owner, 1)
-
-    @staticmethod
-    def check(keys: np.ndarray) -> np.ndarray:
-        return (keys ^ (keys >> np.uint64(29))) * _CHECK >> np.uint64(32)
+        self.keys = np.zeros(self.start[-1], np.uint64)
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray], third: np.ndarray | None = None) -> Tables:
+        size = np.array([len(t) for t in texts], np.int64)
+        tables = cls(thirds(size) if third is None else third)
+        tables.add(np.concatenate([*texts, np.empty(0, np.uint64)]), np.repeat(np.arange(len(texts)), size), 1)
+        return tables
+
+    @classmethod
+    def read(cls, fingerprints: list[str]) -> Tables:
+        cells = [np.frombuffer(base64.b64decode(f), _CELL) for f in fingerprints]
+        tables = cls(np.array([len(c) // 3 for c in cells], np.int64))
+        tables.count[:], tables.keys[:] = (np.concatenate([c[name] for c in cells]) for name in ("count", "key"))
+        return tables
 
     def add(self, keys: np.ndarray, owner: np.ndarray, sign: np.ndarray | int) -> None:
-        third, checks = self.third[owner], self.check(keys)
+        third = self.third[owner]
         for i, mix in enumerate(_MIX):
             cell = self.start[owner] + i * third + ((keys * mix) >> np.uint64(33)).astype(np.int64) % third
             np.add.at(self.count, cell, sign)
             np.bitwise_xor.at(self.keys, cell, keys)
-            np.bitwise_xor.at(self.checks, cell, checks)
 
-    def subtract(self, other: Tables) -> None:
-        """Leave only the digests that differ; both must have tables of the same sizes."""
-        self.count -= other.count
-        self.keys ^= other.keys
-        self.checks ^= other.checks
+    def minus(self, other: Tables) -> Tables:
+        """The digests that differ, in tables of the smaller size of each two."""
+        left = Tables(np.minimum(self.third, other.third))
+        for tables, sign in ((self, 1), (other, -1)):
+            place = np.arange(len(tables.owner)) - tables.start[tables.owner]
+            part, inside = np.divmod(place, tables.third[tables.owner])
+            third = left.third[tables.owner]
+            cell = left.start[tables.owner] + part * third + inside % third
+            np.add.at(left.count, cell, sign * tables.count)
+            np.bitwise_xor.at(left.keys, cell, tables.keys)
+        return left
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Take out digests that are alone in a cell, and those that are alone then.
@@ -91,7 +118,7 @@ class Tables:
         keys, owners, signs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         while True:
             cell = np.flatnonzero(np.abs(self.count) == 1)
-            cell = cell[self.check(self.keys[cell]) == self.checks[cell]]
+            cell = cell[checked(self.keys[cell]) == self.keys[cell]]
             if not len(cell):
                 break
             # A digest may be alone in several of its cells.
@@ -106,44 +133,59 @@ class Tables:
         return np.concatenate(keys), np.concatenate(owners), np.concatenate(signs), rest == 0
 
     def text(self) -> list[str]:
-        """Each table as text: 12 bytes a cell."""
-        cells = np.empty(len(self.count), [("count", "<u2"), ("check", "<u2"), ("key", "<u8")])
-        cells["count"], cells["check"], cells["key"] = self.count & 0xFFFF, self.checks & np.uint64(0xFFFF), self.keys
+        """Each table as text: 9 bytes a cell, in 12 characters."""
+        cells = np.empty(len(self.count), _CELL)
+        cells["count"], cells["key"] = self.count & 0xFF, self.keys
         return [base64.b64encode(cells[a:b].tobytes()).decode("ascii") for a, b in pairwise(self.start)]
 
 
-def fingerprints(texts: list[np.ndarray]) -> list[str]:
-    return Tables(texts, np.full(len(texts), CELLS)).text()
+def recovered(left: Tables) -> list[tuple[np.ndarray, np.ndarray] | None]:
+    """For each difference the digests of only the first and only the second text; None if it is too large."""
+    keys, owners, signs, emptied = left.peel()
+    order = np.argsort(owners, kind="stable")
+    ends = np.searchsorted(owners[order], np.arange(len(emptied) + 1))
+    own = [order[a:b] for a, b in pairwise(ends)]
+    return [(keys[o[signs[o] > 0]], keys[o[signs[o] < 0]]) if whole else None for o, whole in zip(own, emptied)]
 
 
-def differing(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+def differing(pairs: list[tuple[np.ndarray, np.ndarray]], first: Tables | None = None,
+              second: Tables | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each pair of texts the digests that only the first and only the second holds.
 
-    Tables that cannot be emptied are made anew at twice the size.
+    The given tables of the texts are subtracted first.  Where they cannot be
+    emptied, larger ones are made.
     """
     found: list = [None] * len(pairs)
-    left = np.arange(len(pairs))
-    cells = np.array([max(CELLS, len(a) + len(b)) for a, b in pairs], np.int64)
-    while len(left):
-        tables = Tables([pairs[i][0] for i in left], cells)
-        tables.subtract(Tables([pairs[i][1] for i in left], cells))
-        keys, owners, signs, emptied = tables.peel()
-        order = np.argsort(owners, kind="stable")
-        ends = np.searchsorted(owners[order], np.arange(len(left) + 1))
-        for n in np.flatnonzero(emptied):
-            own = order[ends[n]:ends[n + 1]]
-            found[left[n]] = keys[own[signs[own] > 0]], keys[own[signs[own] < 0]]
-        left, cells = left[~emptied], 2 * cells[~emptied]
+    index = np.arange(len(pairs))
+    first, second = first or Tables.of([a for a, _ in pairs]), second or Tables.of([b for _, b in pairs])
+    while len(index):
+        left = first.minus(second)
+        results = recovered(left)
+        for i, result in zip(index, results):
+            found[i] = result
+        failed = np.array([result is None for result in results])
+        index = index[failed]
+        third = np.maximum(2 * left.third[failed], thirds(np.array([len(pairs[i][0]) + len(pairs[i][1]) for i in index])))
+        first, second = (Tables.of([pairs[i][side] for i in index], third) for side in (0, 1))
     return found
 
 
-def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
+def shared_part(size: int, only_first: int, only_second: int) -> float:
     """Shared paragraphs as a part of all paragraphs of two texts; 1 for two texts without any."""
-    found = []
-    for (a, _), (only_a, only_b) in zip(pairs, differing(pairs)):
-        union = len(a) + len(only_b)
-        found.append((len(a) - len(only_a)) / union if union else 1.0)
-    return found
+    union = size + only_second
+    return (size - only_first) / union if union else 1.0
+
+
+def likeness(pairs: list[tuple[np.ndarray, np.ndarray]], first: Tables, second: Tables) -> list[float]:
+    return [shared_part(len(a), len(only_a), len(only_b))
+            for (a, _), (only_a, only_b) in zip(pairs, differing(pairs, first, second))]
+
+
+def compare_fingerprints(first: str, second: str) -> float | None:
+    """The likeness of two texts from their fingerprints alone; None if they differ too much for these."""
+    tables = Tables.read([first])
+    (found,) = recovered(tables.minus(Tables.read([second])))
+    return found and shared_part(int(tables.count[:tables.third[0]].sum()), len(found[0]), len(found[1]))
 
 
 def in_order(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -208,10 +250,11 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     def compared(rows: list[tuple]) -> pa.RecordBatch:
         ids, sizes, edited, keys, edited_keys, next_keys = map(list, zip(*rows))
+        own, changed, following = map(Tables.of, (keys, edited_keys, next_keys))
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(edited), pa.array(fingerprints(keys)),
-             pa.array(fingerprints(edited_keys)), pa.array(likeness(list(zip(keys, edited_keys)))),
-             pa.array(likeness(list(zip(keys, next_keys))))],
+            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(edited), pa.array(own.text()),
+             pa.array(changed.text()), pa.array(likeness(list(zip(keys, edited_keys)), own, changed)),
+             pa.array(likeness(list(zip(keys, next_keys)), own, following))],
             names=["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
     ddl = ("doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, "

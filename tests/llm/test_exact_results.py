@@ -106,6 +106,30 @@ def test_edits_take_the_beginning_of_the_next_document(spark, make_docs):
     assert len({r["doc_id"] for r in found}) == len(found) == 40
 
 
+def test_likeness_follows_from_the_returned_fingerprints(spark, tables_dir):
+    docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    order = sorted(texts, reverse=True)
+    following = dict(zip(order, order[1:] + order[:1]))
+    rows = versions.compare_with_edits(docs).collect()
+    prints = {r["doc_id"]: r["fingerprint"] for r in rows}
+
+    def plain(a, b):
+        a, b = set(versions.digests(a).tolist()), set(versions.digests(b).tolist())
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    told = 0
+    for r in rows:
+        after = following[r["doc_id"]]
+        assert r["near_edited"] == plain(texts[r["doc_id"]], r["edited"])
+        assert r["near_next"] == plain(texts[r["doc_id"]], texts[after])
+        near_edited = versions.compare_fingerprints(r["fingerprint"], r["edited_fingerprint"])
+        assert near_edited in (None, r["near_edited"])
+        assert versions.compare_fingerprints(r["fingerprint"], prints[after]) in (None, r["near_next"])
+        told += near_edited is not None
+    assert told > 0.9 * len(rows)
+
+
 def test_boilerplate_stays_once(make_docs):
     common, rare = "all rights reserved by the owner", "this line is on three sites only"
     rows = [(i, f"text number {i} has its own words\n {common}\nshort line\n{common}" + (f"\n{rare}" if i < 3 else ""), "en", f"s{i % 6}")
