@@ -113,12 +113,17 @@ class Tables:
         """Take out digests that are alone in a cell, and those that are alone then.
 
         Returns the digests, their tables and signs (1: first text, -1: second),
-        and for each table whether it was emptied.
+        and for each table whether it was emptied.  Several digests in a cell can
+        look like a single other one.  Taking that out puts it into cells from
+        which it is taken again, without end; no true digest comes twice, so a
+        table that repeats one is given up.
         """
         keys, owners, signs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        taken: set[tuple[int, int]] = set()
+        given_up = np.zeros(len(self.third), bool)
         while True:
             cell = np.flatnonzero(np.abs(self.count) == 1)
-            cell = cell[checked(self.keys[cell]) == self.keys[cell]]
+            cell = cell[(checked(self.keys[cell]) == self.keys[cell]) & ~given_up[self.owner[cell]]]
             if not len(cell):
                 break
             # A digest may be alone in several of its cells.
@@ -126,11 +131,14 @@ class Tables:
             key, owner = self.keys[cell], self.owner[cell]
             new = np.concatenate([[True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])])
             key, owner, sign = key[new], owner[new], self.count[cell][new]
+            pairs = list(zip(owner.tolist(), key.tolist()))
+            given_up[[pair[0] for pair in pairs if pair in taken]] = True
+            taken.update(pairs)
             self.add(key, owner, -sign)
             for found, now in ((keys, key), (owners, owner), (signs, sign)):
                 found.append(now)
         rest = np.bincount(self.owner[(self.count != 0) | (self.keys != 0)], minlength=len(self.third))
-        return np.concatenate(keys), np.concatenate(owners), np.concatenate(signs), rest == 0
+        return np.concatenate(keys), np.concatenate(owners), np.concatenate(signs), (rest == 0) & ~given_up
 
     def text(self) -> list[str]:
         """Each table as text: 9 bytes a cell, in 12 characters."""

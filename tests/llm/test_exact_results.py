@@ -94,6 +94,19 @@ def test_peeling_recovers_the_differing_paragraphs(texts):
         assert set(only_b.tolist()) == set(b.tolist()) - set(a.tolist())
 
 
+def test_peeling_gives_up_a_cell_that_looks_like_another_digest():
+    (digest,) = versions.digests("a paragraph that is in neither text")
+    other = versions.digests("one more paragraph")
+    tables = versions.Tables.of([np.empty(0, np.uint64), other])
+    cells = np.flatnonzero(versions.Tables.of([np.array([digest])]).count)
+    wrong = next(c for c in range(tables.start[1]) if c not in cells)
+    # As several digests in one cell do when their combination happens to look like a single one.
+    tables.count[wrong], tables.keys[wrong] = 1, digest
+    keys, owners, _, emptied = tables.peel()
+    assert emptied.tolist() == [False, True]
+    assert keys[owners == 1].tolist() == other.tolist()
+
+
 def test_edits_take_the_beginning_of_the_next_document(spark, make_docs):
     texts = {i: "".join(random.Random(i).choices("abé漢 .\n", k=i * 3)) for i in range(40)}
     spark.conf.set("spark.sql.shuffle.partitions", "5")
