@@ -141,7 +141,7 @@ def fold_token_bits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def custom_featurizer(spark: SparkSession, tables_dir: str, fn=featurizers.code_points) -> DataFrame:
     """Fingerprint every stored SMILES with a caller's function (default: code points)."""
-    store = _store(spark, tables_dir).select("db_index", "smiles")
+    store = runtime.spread(_store(spark, tables_dir).select("db_index", "smiles"))
     return featurizers.apply_featurizer(store, fn).select("db_index", "fp", "n_on")
 
 
@@ -149,7 +149,7 @@ def sql_fingerprint(spark: SparkSession, tables_dir: str, fn=featurizers.code_po
     """generate_fingerprint(smiles) registered for SQL and queried over the store."""
     featurizers.register_sql_fingerprint(spark, fn)
     view = f"compound_store_{runtime.new_id()[:12]}"
-    _store(spark, tables_dir).createOrReplaceTempView(view)
+    runtime.spread(_store(spark, tables_dir).select("db_index", "smiles")).createOrReplaceTempView(view)
     return spark.sql(f"SELECT db_index, generate_fingerprint(smiles) AS fingerprint FROM {view}")
 
 

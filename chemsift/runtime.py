@@ -58,14 +58,15 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame over the cluster when it arrives in too few partitions.
+    """Round-robin a frame over the cluster when one partition holds much more than its share.
 
-    Small tables are often a single file with a single row group; CPU-heavy
-    steps would then run in one task.  Large inputs already have many splits
-    and pass through untouched, so no shuffle is added at scale.
+    Rows of a Parquet row group are never split, so even a large table can arrive in
+    one task, with any number of empty ones beside it.  The rows are counted by
+    partition for this; evenly dealt inputs pass through without a shuffle.
     """
     n = parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() < n:
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    if max(sizes, default=0) * n > 2 * sum(sizes):
         return df.repartition(n)
     return df
 

@@ -3,6 +3,7 @@ import struct
 
 import numpy as np
 
+from chemsift import runtime
 from chemsift.operators import featurizers
 from chemsift.operators.lsh import with_codes
 
@@ -63,3 +64,11 @@ def test_dense_vectors_sum_to_bit_count(spark):
     [row] = dense_vectors(store).collect()
     dense = np.array(row["dense"])
     assert dense.sum() == 4 and list(np.nonzero(dense)[0]) == [0, 63, 64, 1023]
+
+
+def test_rows_of_one_full_partition_are_dealt_to_all(spark):
+    rows = spark.range(800, numPartitions=1).union(spark.range(0, numPartitions=20))
+    sizes = [len(part) for part in runtime.spread(rows).rdd.glom().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 200
+    even = spark.range(800, numPartitions=8)
+    assert runtime.spread(even) is even
