@@ -21,6 +21,7 @@ smaller db_index exactly as the final ranking does.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,16 @@ _POS_MASK = (1 << _POS_BITS) - 1
 # Blocks of 256 rows x 1024 queries keep the pair temporaries near the cache.
 _ROW_BLOCK = 256
 _QUERY_BLOCK = 1024
+# Candidates that a task holds and scans at once.
+_SCAN_ROWS = 1 << 19
+# Rows whose bits are added up side by side, 64 to a machine word.
+_PLANE_ROWS = 1 << 16
+# Rows that are compared first, to know what score the rest must reach.
+_FIRST_ROWS = 1 << 11
+# Adding up bits pays for so many queries and rows or more, if queries have no more bits than this on average.
+_LEAST_QUERIES = 32
+_LEAST_ROWS = 1 << 15
+_FEW_BITS = 200
 
 TANIMOTO = "tanimoto"
 HAMMING = "hamming"
@@ -125,25 +136,16 @@ def _rank_keys(scores: np.ndarray, row_n_on: np.ndarray, q_n_on: np.ndarray,
     return (order << _POS_BITS) | (_POS_MASK - pos)[:, None]
 
 
-def scan_rows(ids: np.ndarray, words: np.ndarray, qs: QuerySet, metric: str):
-    """Best K_j rows per query j among (ids, words).
-
-    Returns arrays (query_index, row_index, a, b): for Tanimoto a = common
-    bits and b = bits set in either; for Hamming a = differing bits, b = 0.
-    """
-    n = len(ids)
-    empty = (np.zeros(0, np.int64),) * 4
-    if n == 0 or len(qs.keys) == 0:
-        return empty
-    order = np.argsort(ids, kind="stable")
-    ids, words = ids[order], words[order]
+def _best_by_pairs(words: np.ndarray, qs: QuerySet, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """Queries and their best K_j rows, from the scores of all pairs; rows are in db_index order."""
+    n = len(words)
     row_n_on = np.bitwise_count(words).sum(axis=1).astype(np.int64)
     q_n_on = qs.n_on
     k_eff = np.minimum(qs.k.astype(np.int64), n)
     by_k = np.argsort(k_eff, kind="stable")
     pos_all = np.arange(n, dtype=np.int64)
     scratch: dict = {}
-    out_q, out_r = [], []
+    out_q, out_r = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for start in range(0, len(by_k), _QUERY_BLOCK):
         qi = by_k[start: start + _QUERY_BLOCK]
         kq = k_eff[qi]
@@ -169,22 +171,149 @@ def scan_rows(ids: np.ndarray, words: np.ndarray, qs: QuerySet, metric: str):
         best = -np.sort(-best, axis=0)
         rank = np.arange(best.shape[0])[:, None]
         r_idx, c_idx = np.nonzero((rank < kq[None, :]) & (best >= 0))
-        chosen = best[r_idx, c_idx]
         out_q.append(qi[c_idx])
-        out_r.append(_POS_MASK - (chosen & _POS_MASK))
-    if not out_q:
-        return empty
-    q_idx = np.concatenate(out_q)
-    r_idx = np.concatenate(out_r)
+        out_r.append(_POS_MASK - (best[r_idx, c_idx] & _POS_MASK))
+    return np.concatenate(out_q), np.concatenate(out_r)
+
+
+def _bit_planes(words: np.ndarray) -> np.ndarray:
+    """For each of the 1024 bits, which rows have it: one bit a row, 64 rows to a word."""
+    padded = np.zeros((-(-len(words) // 64) * 64, settings.N_WORDS), "<u8")
+    padded[:len(words)] = words
+    planes = np.empty((settings.N_BITS, len(padded) // 8), np.uint8)
+    for i, column in enumerate(np.ascontiguousarray(padded.view(np.uint8).T)):
+        eight = np.unpackbits(column[:, None], axis=1, bitorder="little")
+        planes[8 * i:8 * i + 8] = np.packbits(np.ascontiguousarray(eight.T), axis=1, bitorder="little")
+    return planes.view("<u8")
+
+
+def _digits(planes: np.ndarray) -> list[np.ndarray]:
+    """How many of the planes have each row, as binary digits, the lowest first."""
+    digits = []
+    while len(planes):
+        carries = []
+        while len(planes) > 1:
+            third = max(len(planes) // 3, 1)
+            a, b, rest = planes[:third], planes[third:2 * third], planes[2 * third:]
+            differ = a ^ b
+            if len(planes) == 2:
+                carries.append(a & b)
+                planes = differ
+            else:
+                carries.append((a & b) | (differ & rest[:third]))
+                planes = np.concatenate([differ ^ rest[:third], rest[third:]])
+        digits.append(planes[0])
+        planes = np.concatenate(carries) if carries else planes[:0]
+    return digits
+
+
+def _reaching(digits: list[np.ndarray], least: int, n: int) -> np.ndarray:
+    """The rows, out of n, whose number is ``least`` or more."""
+    if least <= 0:
+        return np.arange(n)
+    if least >> len(digits):
+        return np.zeros(0, np.int64)
+    reached = None  # true for every row at first
+    for i, digit in enumerate(digits):
+        if least >> i & 1:
+            reached = digit if reached is None else digit & reached
+        elif reached is not None:
+            reached = digit | reached
+    some = np.flatnonzero(reached)
+    place = np.flatnonzero(np.unpackbits(reached[some].view(np.uint8), bitorder="little"))
+    return some[place >> 6] * 64 + (place & 63)
+
+
+def _best_by_planes(words: np.ndarray, qs: QuerySet, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_best_by_pairs`, for queries with few bits.
+
+    Some rows are compared first.  From then on a row must share a certain number of
+    bits with a query to be among its best, and only rows that do are scored: their
+    shared bits are added up for 64 rows at a time.
+    """
+    n = len(words)
+    sizes, q_sizes = np.bitwise_count(words).sum(axis=1, dtype=np.int64), qs.n_on
+    k = np.minimum(qs.k.astype(np.int64), n)
+    best: list = [None] * len(k)
+    first = np.where(k <= _FIRST_ROWS, min(_FIRST_ROWS, n), k.max(initial=0))
+    # Of the worst row that a query keeps so far: shared bits and bits of both, or differing bits and 0.
+    shared, either = np.zeros(len(k), np.int64), np.zeros(len(k), np.int64)
+
+    def keep(q: int, rows: np.ndarray) -> None:
+        common = np.bitwise_count(words[rows] & qs.words[q]).sum(axis=1, dtype=np.int64)
+        union = q_sizes[q] + sizes[rows] - common
+        score = common / np.maximum(union, 1) if metric == TANIMOTO else common - union
+        if best[q] is not None:
+            rows, score = np.concatenate([best[q][0], rows]), np.concatenate([best[q][1], score])
+        order = np.lexsort((rows, -score))[:k[q]]
+        best[q] = rows[order], score[order]
+        last = best[q][0][-1]
+        shared[q] = np.bitwise_count(words[last] & qs.words[q]).sum(dtype=np.int64)
+        either[q] = q_sizes[q] + sizes[last] - shared[q]
+
+    for size in np.unique(first):
+        own = np.flatnonzero((first == size) & (k > 0))
+        found_q, found_r = _best_by_pairs(words[:size], QuerySet(qs.keys[own], qs.words[own], k[own]), metric)
+        order = np.argsort(found_q, kind="stable")
+        ends = np.searchsorted(found_q[order], np.arange(len(own) + 1))
+        for q, a, b in zip(own, ends, ends[1:]):
+            keep(q, found_r[order[a:b]])
+    bits = [np.flatnonzero(row) for row in np.unpackbits(
+        qs.words.astype("<u8").view(np.uint8).reshape(len(k), settings.FP_BYTES), axis=1, bitorder="little")]
+    by_size = np.argsort(sizes, kind="stable")
+    for at in range(0, n, _PLANE_ROWS):
+        rows = by_size[at:at + _PLANE_ROWS]
+        planes = _bit_planes(words[rows])
+        smallest, largest = sizes[rows[0]], sizes[rows[-1]]
+        if metric == TANIMOTO:
+            # Rows that share nothing score 0; the k smallest db_index, compared at first, are ahead of them.
+            least = np.maximum(-(-shared * (q_sizes + smallest) // np.maximum(shared + either, 1)), 1)
+        else:
+            least = -(-(q_sizes + smallest - (either - shared)) // 2)
+        for q in np.flatnonzero((k > 0) & (least <= np.minimum(q_sizes, largest))):
+            found = rows[_reaching(_digits(planes[bits[q]]), int(least[q]), len(rows))]
+            found = found[found >= first[q]]
+            if len(found):
+                keep(q, found)
+    kept = [np.zeros(0, np.int64) if own is None else own[0] for own in best]
+    return np.repeat(np.arange(len(k)), [len(own) for own in kept]), np.concatenate([np.zeros(0, np.int64), *kept])
+
+
+def scan_rows(ids: np.ndarray, words: np.ndarray, qs: QuerySet, metric: str):
+    """Best K_j rows per query j among (ids, words).
+
+    Returns arrays (query_index, row_index, a, b): for Tanimoto a = common
+    bits and b = bits set in either; for Hamming a = differing bits, b = 0.
+    """
+    if len(ids) == 0 or len(qs.keys) == 0:
+        return (np.zeros(0, np.int64),) * 4
+    order = np.argsort(ids, kind="stable")
+    ids, words = ids[order], words[order]
+    few_bits = metric == TANIMOTO and len(qs.keys) >= _LEAST_QUERIES and qs.n_on.mean() <= _FEW_BITS
+    best = _best_by_planes if few_bits and len(ids) >= _LEAST_ROWS else _best_by_pairs
+    q_idx, r_idx = best(words, qs, metric)
     op = np.bitwise_and if metric == TANIMOTO else np.bitwise_xor
     a = np.bitwise_count(op(words[r_idx], qs.words[q_idx])).sum(axis=1).astype(np.int64)
     if metric == TANIMOTO:
-        b = row_n_on[r_idx] + q_n_on[q_idx] - a
+        b = np.bitwise_count(words[r_idx] | qs.words[q_idx]).sum(axis=1).astype(np.int64)
     else:
         b = np.zeros_like(a)
     return q_idx, ids[r_idx], a, b
 
 
+def _best_of(found: list[tuple], qs: QuerySet, metric: str) -> tuple:
+    """The best K_j rows per query of several scans."""
+    if len(found) == 1:
+        return found[0]
+    q_idx, ids, a, b = (np.concatenate(column) for column in zip(*found))
+    score = a / np.maximum(b, 1) if metric == TANIMOTO else -a
+    order = np.lexsort((ids, -score, q_idx))
+    queries = q_idx[order]
+    rank = np.arange(len(order)) - np.searchsorted(queries, queries)
+    order = order[rank < qs.k[queries]]
+    return q_idx[order], ids[order], a[order], b[order]
+
+
 def _output_schema(with_group: bool) -> str:
     g = "grp long, " if with_group else ""
     return f"qkey long, {g}db_index long, a int, b int"
@@ -226,6 +355,19 @@ def collect_queries(queries: DataFrame) -> QuerySet:
     )
 
 
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a task in tables of bounded size."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= _SCAN_ROWS:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def top_k_candidates(candidates: DataFrame, queries: DataFrame, metric: str = TANIMOTO,
                      group_col: str | None = None) -> DataFrame:
     """Per query (and group), the best K candidates of every task.
@@ -246,17 +388,16 @@ def top_k_candidates(candidates: DataFrame, queries: DataFrame, metric: str = TA
         with_group = group_col is not None
 
         def per_task(batches):
-            q = shared.value
-            tables = list(batches)
-            if not tables:
-                return
-            table = pa.Table.from_batches(tables)
-            if table.num_rows == 0:
-                return
-            ids = table.column("db_index").to_numpy()
-            words = words_from_bytes(table.column("fp"))
-            groups = table.column(group_col).to_numpy() if with_group else None
-            yield from _scan_table(ids, words, groups, q, metric)
+            q, best = shared.value, []
+            for table in _tables(batches):
+                ids = table.column("db_index").to_numpy()
+                words = words_from_bytes(table.column("fp"))
+                if with_group:
+                    yield from _scan_table(ids, words, table.column(group_col).to_numpy(), q, metric)
+                else:
+                    best = [_best_of([*best, scan_rows(ids, words, q, metric)], q, metric)]
+            for found in best:
+                yield _emit(q, *found)
 
         return runtime.spread(cands).mapInArrow(per_task, _output_schema(with_group))
     return _tiled_candidates(cands, queries, metric, group_col, n_queries)

@@ -1,6 +1,8 @@
 """The per-task kernel against a brute-force ranking (pure NumPy, no Spark)."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from chemsift.operators import topk
@@ -43,3 +45,38 @@ def test_kernel_equals_brute_force(n, q, density, kmax, seed, hamming):
     qi, db, a, b = topk.scan_rows(ids, words, qs, metric)
     got = sorted(zip(qi.tolist(), db.tolist(), a.tolist(), b.tolist()))
     assert got == _brute(ids.tolist(), words, q_words, k, metric)
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    n=st.integers(1, 400), density=st.floats(0.0, 0.1), kmax=st.integers(1, 60), seed=st.integers(0, 10_000),
+    hamming=st.booleans(),
+)
+def test_added_up_bits_find_the_same_rows(n, density, kmax, seed, hamming):
+    rng = np.random.default_rng(seed)
+    # Rows of very different sizes, many of them equal.
+    base = rng.random((max(n // 3, 1), 1024)) < density * rng.random((max(n // 3, 1), 1))
+    pack = lambda rows: np.packbits(rows, axis=1, bitorder="little").view("<u8").astype(np.uint64)
+    words = pack(base[rng.integers(0, len(base), n)])
+    q_words = np.concatenate([words[:4], pack(rng.random((4, 1024)) < density), np.zeros((1, 16), np.uint64)])
+    qs = topk.QuerySet(np.arange(len(q_words)), q_words, rng.integers(0, kmax + 1, len(q_words)))
+    metric = topk.HAMMING if hamming else topk.TANIMOTO
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(topk, "_FIRST_ROWS", 16)
+        patch.setattr(topk, "_PLANE_ROWS", 100)
+        found = topk._best_by_planes(words, qs, metric)
+    plain = topk._best_by_pairs(words, qs, metric)
+    assert sorted(zip(*map(np.ndarray.tolist, found))) == sorted(zip(*map(np.ndarray.tolist, plain)))
+
+
+def test_a_task_scans_its_rows_in_parts(monkeypatch):
+    monkeypatch.setattr(topk, "_SCAN_ROWS", 100)
+    rows = pa.RecordBatch.from_pydict({"db_index": list(range(60))})
+    assert [t.num_rows for t in topk._tables(iter([rows] * 5))] == [120, 120, 60]
+    rng = np.random.default_rng(1)
+    words = rng.integers(0, 1 << 63, (300, 16)).astype(np.uint64) & rng.integers(0, 1 << 63, (300, 16)).astype(np.uint64)
+    qs = topk.QuerySet(np.arange(5), words[:5], np.array([1, 2, 7, 150, 400]))
+    for metric in (topk.TANIMOTO, topk.HAMMING):
+        parts = [topk.scan_rows(np.arange(a, a + 100), words[a:a + 100], qs, metric) for a in (0, 100, 200)]
+        whole, joined = topk.scan_rows(np.arange(300), words, qs, metric), topk._best_of(parts, qs, metric)
+        assert sorted(zip(*map(np.ndarray.tolist, whole))) == sorted(zip(*map(np.ndarray.tolist, joined)))
