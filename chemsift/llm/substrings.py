@@ -196,15 +196,16 @@ def match_pairs(texts: list[tuple[int, bytes, bytes]], length: int) -> list[tupl
 
 
 def match_starts(texts: list[tuple[int, bytes, bytes]], length: int) -> list[tuple[int, int]]:
-    """The same for many texts, by counting the strings that start at each distance from the anchor."""
+    """The same for many texts, by counting the strings that start at each distance from the anchor and hold it."""
     whole = [(len(before), before[::-1] + suffix) for _, before, suffix in texts]
     reach = [(0, 0)] * len(texts)
     for back in range(STARTS):
-        strings = [text[n - back:n - back + length] if back <= n else b"" for n, text in whole]
+        size = max(length, back + 1)
+        strings = [text[n - back:n - back + size] if back <= n else b"" for n, text in whole]
         times = Counter(strings)
         for i, string in enumerate(strings):
-            if times[string] > 1 and len(string) == length:
-                reach[i] = back, reach[i][1] or length - back
+            if times[string] > 1 and len(string) == size:
+                reach[i] = back, reach[i][1] or size - back
     return reach
 
 
