@@ -80,3 +80,18 @@ def test_a_task_scans_its_rows_in_parts(monkeypatch):
         parts = [topk.scan_rows(np.arange(a, a + 100), words[a:a + 100], qs, metric) for a in (0, 100, 200)]
         whole, joined = topk.scan_rows(np.arange(300), words, qs, metric), topk._best_of(parts, qs, metric)
         assert sorted(zip(*map(np.ndarray.tolist, whole))) == sorted(zip(*map(np.ndarray.tolist, joined)))
+
+
+def test_a_query_that_asks_for_many_rows_does_not_widen_the_others(monkeypatch):
+    rng = np.random.default_rng(5)
+    words = rng.integers(0, 1 << 63, (3000, 16)).astype(np.uint64)
+    k = np.array([3, 2500, 20, 0, 600, 5000, 17])
+    queries = topk.QuerySet(np.arange(7), words[:7], k)
+    merged, partition = [], np.argpartition
+    monkeypatch.setattr(np, "argpartition", lambda a, *rest, **more: merged.append(a.size) or partition(a, *rest, **more))
+    found_q, found_r = topk._best_by_pairs(words, queries, topk.HAMMING)
+    differing = np.bitwise_count(words[:, None] ^ words[None, :7]).sum(axis=2, dtype=np.int64)
+    for q in range(7):
+        best = np.lexsort((np.arange(3000), differing[:, q]))[:k[q]]
+        assert sorted(found_r[found_q == q]) == sorted(best)
+    assert sum(merged) < 60_000  # 273,000 when every query keeps as many rows as the widest
