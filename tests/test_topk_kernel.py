@@ -69,6 +69,37 @@ def test_added_up_bits_find_the_same_rows(n, density, kmax, seed, hamming):
     assert sorted(zip(*map(np.ndarray.tolist, found))) == sorted(zip(*map(np.ndarray.tolist, plain)))
 
 
+@settings(max_examples=40, deadline=None)
+@given(
+    n=st.integers(1, 900), density=st.floats(0.0, 1.0), kmax=st.integers(1, 300), seed=st.integers(0, 10_000),
+    hamming=st.booleans(),
+)
+def test_products_find_the_same_rows(n, density, kmax, seed, hamming):
+    rng = np.random.default_rng(seed)
+    base = rng.random((max(n // 3, 1), 1024)) < density * rng.random((max(n // 3, 1), 1))
+    pack = lambda rows: np.packbits(rows, axis=1, bitorder="little").view("<u8").astype(np.uint64)
+    words = pack(base[rng.integers(0, len(base), n)])
+    q_words = np.concatenate([words[:4], pack(rng.random((4, 1024)) < density), pack(np.ones((1, 1024), bool)),
+                              np.zeros((1, 16), np.uint64)])
+    qs = topk.QuerySet(np.arange(len(q_words)), q_words, rng.integers(0, kmax + 1, len(q_words)))
+    metric = topk.HAMMING if hamming else topk.TANIMOTO
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(topk, "_PRODUCT_ROWS", 300)
+        patch.setattr(topk, "_QUERY_BLOCK", 4)
+        found = topk._best_by_products(words, qs, metric)
+    plain = topk._best_by_pairs(words, qs, metric)
+    assert sorted(zip(*map(np.ndarray.tolist, found))) == sorted(zip(*map(np.ndarray.tolist, plain)))
+
+
+def test_many_queries_are_compared_by_products(monkeypatch):
+    rng = np.random.default_rng(2)
+    words = rng.integers(0, 1 << 63, (3000, 16)).astype(np.uint64)
+    monkeypatch.setattr(topk, "_best_by_pairs", None)  # a pass over all pairs for every word
+    qs = topk.QuerySet(np.arange(40), words[:40], np.full(40, 1))
+    for metric in (topk.TANIMOTO, topk.HAMMING):
+        assert topk.scan_rows(np.arange(3000), words, qs, metric)[1].tolist() == list(range(40))
+
+
 def test_a_task_scans_its_rows_in_parts(monkeypatch):
     monkeypatch.setattr(topk, "_SCAN_ROWS", 100)
     rows = pa.RecordBatch.from_pydict({"db_index": list(range(60))})
