@@ -4,7 +4,7 @@ import struct
 import numpy as np
 
 from chemsift import runtime
-from chemsift.operators import featurizers
+from chemsift.operators import featurizers, smiles_search
 from chemsift.operators.lsh import with_codes
 
 
@@ -72,3 +72,15 @@ def test_rows_of_one_full_partition_are_dealt_to_all(spark):
     assert len(sizes) == 8 and max(sizes) <= 200
     even = spark.range(800, numPartitions=8)
     assert runtime.spread(even) is even
+
+
+def test_a_smiles_is_fingerprinted_once_though_filtered_by_the_result(spark):
+    store = spark.createDataFrame([(1, "CCO"), (2, "")], "db_index long, smiles string")
+    found = smiles_search.fingerprinted(store)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r["db_index"] for r in found.collect()] == [1]
+
+
+def test_bit_positions_are_packed_as_stored():
+    assert featurizers.packed([[0, 64, 64, 1023], None, []]) == [
+        (1).to_bytes(8, "big") * 2 + bytes(104) + (1 << 63).to_bytes(8, "big"), None, bytes(128)]
