@@ -57,17 +57,20 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.sparkContext.defaultParallelism), 1)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, part_rows: int | None = None) -> DataFrame:
     """Round-robin a frame over the cluster when one partition holds much more than its share.
 
     Rows of a Parquet row group are never split, so even a large table can arrive in
     one task, with any number of empty ones beside it.  The rows are counted by
     partition for this; evenly dealt inputs pass through without a shuffle.
+    Rows are dealt by their values: dealing them in turn would first sort the full
+    partition, in the memory of its one task.  With ``part_rows``, there are enough
+    partitions for each to get about that many rows at most.
     """
     n = parallelism(df.sparkSession)
     sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
     if max(sizes, default=0) * n > 2 * sum(sizes):
-        return df.repartition(n)
+        return df.repartition(max(n, -(-sum(sizes) // (part_rows or sum(sizes)))), *[F.col(f"`{c}`") for c in df.columns])
     return df
 
 

@@ -70,6 +70,8 @@ def test_rows_of_one_full_partition_are_dealt_to_all(spark):
     rows = spark.range(800, numPartitions=1).union(spark.range(0, numPartitions=20))
     sizes = [len(part) for part in runtime.spread(rows).rdd.glom().collect()]
     assert len(sizes) == 8 and max(sizes) <= 200
+    assert "RoundRobin" not in runtime.spread(rows)._jdf.queryExecution().executedPlan().toString()  # it sorts first
+    assert runtime.spread(rows, part_rows=50).rdd.getNumPartitions() == 16
     even = spark.range(800, numPartitions=8)
     assert runtime.spread(even) is even
 
