@@ -22,14 +22,15 @@ def empty_to_null(df: DataFrame, *cols: str) -> DataFrame:
     )
 
 
-def number_catalog(listing: DataFrame, start: int = 0) -> DataFrame:
+def number_catalog(listing: DataFrame, start: int = 0, keep_order: bool = True) -> DataFrame:
     """db_index (long, gap-free from ``start``) in (id, smiles) order, nulls first.
 
     Text compares by code point (Spark's binary string order).  Rows equal in
     both columns take consecutive numbers.  Keys are longs, so catalogs past
-    2**31 rows number correctly.
+    2**31 rows number correctly.  The rows come in that order if ``keep_order``.
     """
-    numbered = global_positions(listing.select("id", "smiles"), catalog_order(), out="db_index", start=start)
+    numbered = global_positions(listing.select("id", "smiles"), catalog_order(), out="db_index", start=start,
+                                keep_order=keep_order)
     return numbered.select("db_index", "id", "smiles")
 
 
